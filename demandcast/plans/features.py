@@ -148,6 +148,15 @@ def stub_forecast_submission(spark: SparkSession, folder: str) -> DataFrame:
     return csv.read_csv(spark, out, schemas.SUBMISSION).rows
 
 
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Stub answers written as headed CSV ``ID,item_cnt_month`` and read back with the declared schema."""
+    t = checked_tables(spark, folder)
+    answers = fc.answer_requests(t.requests, _stub_forecasts(spark, t, "csv_sink"))
+    out = new_run_dir(spark, "csv_sink") + "/submission"
+    csv.write_submission(answers, out)
+    return csv.read_csv(spark, out, schemas.SUBMISSION).rows
+
+
 def request_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """For each request: is its shop known, its item known, and how many lines has its pair."""
     t = read_retail_tables(spark, folder)
