@@ -76,9 +76,14 @@ def _class_stages(features: list[str], training: DataFrame):
 
 
 def classifier_pipeline(features: list[str], training: DataFrame, params: BoostingParams = CLASSIFIER,
-                        parallelism: int = 8) -> Pipeline:
-    """One-vs-rest boosted binary trees, one per class (MLlib boosting is binary only)."""
+                        parallelism: int | None = None) -> Pipeline:
+    """One-vs-rest boosted binary trees, one per class (MLlib boosting is binary only).
+
+    By default every class trains at once: each booster is a chain of small
+    jobs, so running them side by side keeps the executors busy.
+    """
     indexer, assembler = _class_stages(features, training)
+    parallelism = parallelism or max(1, len(indexer.labelsArray[0]))
     gbt = GBTClassifier(featuresCol="features", labelCol="class_index", lossType="logistic",
                         maxIter=params.max_iter, stepSize=params.step_size, maxDepth=params.max_depth,
                         maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
