@@ -182,3 +182,22 @@ def forecast_backtest_rolling(spark: SparkSession, folder: str) -> DataFrame:
     last = DEFAULT_HISTORY.last_month
     results = [backtest(spark, t, m, "regressor") for m in (last - 2, last - 1, last)]
     return results[0].unionByName(results[1]).unionByName(results[2])
+
+
+# Published competition scores of the reference forecasts (lower is better):
+# the boosted regressor and the boosted multiclass classifier.
+PUBLISHED_SCORES = {"regressor": 1.02423, "classifier": 1.8625}
+
+
+def reference_score_reproduction(spark: SparkSession, folder: str) -> DataFrame:
+    """Published scores of the two reference models beside the same models' held-out RMSE here.
+
+    The competition's month-34 actuals are not part of the data, so the
+    published scores cannot be recomputed; each model is instead scored on
+    held-out month 33 by :func:`backtest`, next to the stub and zero forecasts.
+    """
+    t = read_retail_tables(spark, folder)
+    rows = [backtest(spark, t, DEFAULT_HISTORY.last_month, kind).select(
+        F.lit(kind).alias("model"), F.lit(score).alias("published_score"), "*")
+        for kind, score in PUBLISHED_SCORES.items()]
+    return rows[0].unionByName(rows[1])

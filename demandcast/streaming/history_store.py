@@ -17,6 +17,7 @@ unchanged, and copies of a line split across deliveries count once.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ from pyspark.sql import types as T
 from demandcast.config import DEFAULT_HISTORY, HistoryConfig, month_column
 from demandcast.operators import history as hist
 
+LEDGER = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("shop_id", T.LongType()),
+    T.StructField("item_id", T.LongType()), T.StructField("item_cnt_day", T.DoubleType()),
+    T.StructField("date_block_num", T.IntegerType()),
+])
 COMMIT = T.StructType([T.StructField("folder", T.StringType()), T.StructField("lines_added", T.LongType())])
 
 
@@ -56,9 +62,12 @@ class HistoryStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(f"{self.path}/versions/{commits[-1]['folder']}/history")
 
+    def _read_lines(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(LEDGER).parquet(f"{self.path}/versions/{folder}/merged_lines")
+
     def _ledger(self, commits) -> DataFrame | None:
-        folders = [f"{self.path}/versions/{c['folder']}/merged_lines" for c in commits]
-        return self.spark.read.parquet(*folders) if folders else None
+        parts = [self._read_lines(c["folder"]) for c in commits]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Add the valid lines of ``delivery`` not merged before; return the committed history."""
@@ -67,12 +76,17 @@ class HistoryStore:
             "line_id", "shop_id", "item_id", "date_block_num", "item_cnt_day")
         ledger = self._ledger(commits)
         if ledger is not None:
-            lines = lines.join(ledger.select("line_id"), "line_id", "left_anti")
+            # Copies of a line share its month, so only the ledger months the
+            # delivery touches can hold its ids; the ledger is partitioned by
+            # month, and the filter prunes the rest before the anti-join.
+            months = [r[0] for r in lines.select("date_block_num").distinct().collect()]
+            seen = ledger.filter(F.col("date_block_num").isin(months)).select("line_id", "date_block_num")
+            lines = lines.join(seen, ["line_id", "date_block_num"], "left_anti")
         version = (commits[-1]["version"] if commits else 0) + 1
         folder = f"{version}-{uuid.uuid4().hex}"
         base = f"{self.path}/versions/{folder}"
-        lines.write.parquet(f"{base}/merged_lines")
-        added_lines = self.spark.read.parquet(f"{base}/merged_lines")
+        lines.write.partitionBy("date_block_num").parquet(f"{base}/merged_lines")
+        added_lines = self._read_lines(folder)
         added = added_lines.count()
         if added == 0 and commits:
             return self.history()
