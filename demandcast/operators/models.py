@@ -63,7 +63,7 @@ def regressor_pipeline(features: list[str], params: BoostingParams = REGRESSOR)
                        minInstancesPerNode=params.min_instances_per_node,
                        subsamplingRate=params.subsampling_rate,
                        featureSubsetStrategy=params.feature_subset, seed=params.seed,
-                       checkpointInterval=params.checkpoint_interval, cacheNodeIds=True, **params.extra)
+                       checkpointInterval=params.checkpoint_interval, **params.extra)
     return Pipeline(stages=[_assembler(features), gbt])
 
 

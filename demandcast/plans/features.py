@@ -145,7 +145,7 @@ def stub_forecast_submission(spark: SparkSession, folder: str) -> DataFrame:
     answers = fc.answer_requests(t.requests, _stub_forecasts(spark, t, "stub_submission"))
     out = new_run_dir(spark, "stub_submission") + "/submission"
     csv.write_submission(answers, out)
-    return csv.read_csv(spark, out, schemas.SUBMISSION).rows
+    return csv.read_csv(spark, out, schemas.SUBMISSION, persist=False).rows
 
 
 def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +154,7 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     answers = fc.answer_requests(t.requests, _stub_forecasts(spark, t, "csv_sink"))
     out = new_run_dir(spark, "csv_sink") + "/submission"
     csv.write_submission(answers, out)
-    return csv.read_csv(spark, out, schemas.SUBMISSION).rows
+    return csv.read_csv(spark, out, schemas.SUBMISSION, persist=False).rows
 
 
 def request_coverage(spark: SparkSession, folder: str) -> DataFrame:

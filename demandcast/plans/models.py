@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -59,7 +60,12 @@ def fitted_model(spark: SparkSession, training: DataFrame, kind: str, pipeline_s
     train = _spread(training).cache()
     model = build(train).fit(train)
     train.unpersist()
-    model.write().overwrite().save(path)
+    try:
+        model.write().save(path)
+    except Exception:
+        # Another run left something at this path (say, a save stopped midway);
+        # keep it untouched and store this model beside it.
+        model.write().save(f"{path}-{uuid.uuid4().hex}")
     return model
 
 
@@ -133,7 +139,7 @@ def _forecast_job(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     answers = fc.answer_requests(t.requests, models.predict(model, scoring), value="prediction")
     out = new_run_dir(spark, f"forecast_{kind}") + "/submission"
     csv.write_submission(answers, out)
-    return csv.read_csv(spark, out, schemas.SUBMISSION).rows
+    return csv.read_csv(spark, out, schemas.SUBMISSION, persist=False).rows
 
 
 def forecast_regression(spark: SparkSession, folder: str) -> DataFrame:
