@@ -49,3 +49,20 @@ def test_translate_once_exact(spark):
     df = _one_col(spark, ["a", "b", "ab", None, "", "видео"]).withColumn("i", F.monotonically_increasing_id())
     got = [r["x"] for r in translate(df, "x", d).orderBy("i").collect()]
     assert got == ["b", "c", "ab", None, "blank", "видео"]
+
+
+def test_bounded_broadcast_falls_back_beyond_limit(spark):
+    from demandcast.functions.joins import bounded_broadcast
+    big = spark.range(50).withColumnRenamed("id", "k")
+    facts = spark.range(200).withColumn("k", F.col("id") % 50)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        hinted = facts.join(bounded_broadcast(big, max_rows=100), "k")
+        plain = facts.join(bounded_broadcast(big, max_rows=10), "k")
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+        assert hinted.count() == plain.count() == 200
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -87,3 +87,20 @@ def test_history_store_merges_once(spark):
     again = store.merge(sales)
     assert sorted(again.collect()) == sorted(merged.collect())
     assert store.version() == version
+
+
+def test_history_store_rerun_after_stopped_merge(spark):
+    root = tempfile.mkdtemp(prefix="store-test-")
+    rows = _rows()
+    sales = spark.createDataFrame(rows, schemas.SALES)
+    store = HistoryStore(spark, f"{root}/h", CFG)
+    store.merge(sales.filter("line_id <= 3"))
+    # A merge that stopped after writing its version folder but before its commit marker.
+    stray = f"{root}/h/versions/2-stopped"
+    sales.filter("line_id > 3").select("line_id", "shop_id", "item_id", "item_cnt_day", "date_block_num") \
+        .write.partitionBy("date_block_num").parquet(f"{stray}/merged_lines")
+    assert store.version() == 1
+    merged = store.merge(sales.filter("line_id > 3"))
+    want = hist.monthly_pivot(hist.valid_lines(sales, CFG), CFG)
+    assert sorted(merged.collect()) == sorted(want.select(*merged.columns).collect())
+    assert store.version() == 2
