@@ -79,11 +79,13 @@ def classifier_pipeline(features: list[str], training: DataFrame, params: Boosti
                         parallelism: int | None = None) -> Pipeline:
     """One-vs-rest boosted binary trees, one per class (MLlib boosting is binary only).
 
-    By default every class trains at once: each booster is a chain of small
-    jobs, so running them side by side keeps the executors busy.
+    Up to ``parallelism`` classes (8 by default) train at once: each booster
+    is a chain of small jobs, so running several side by side keeps the
+    executors busy, while the cap bounds how many binned copies of the
+    training data are cached together.
     """
     indexer, assembler = _class_stages(features, training)
-    parallelism = parallelism or max(1, len(indexer.labelsArray[0]))
+    parallelism = parallelism or min(8, max(1, len(indexer.labelsArray[0])))
     gbt = GBTClassifier(featuresCol="features", labelCol="class_index", lossType="logistic",
                         maxIter=params.max_iter, stepSize=params.step_size, maxDepth=params.max_depth,
                         maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,

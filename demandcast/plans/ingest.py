@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast import schemas
@@ -26,9 +27,11 @@ def ingest(spark: SparkSession, inputs: dict[str, str], store: str) -> DataFrame
 
     ``store`` must be a new folder: each run stores a complete set of tables
     of its own, so a rerun after a stop replaces the stored tables whole.
-    Malformed records go to ``store/_rejected/<table>``.  Repeated dimension
-    keys stop the job before anything is stored.  Returns one report row per
-    table: rows read, rows stored and rows rejected.
+    Each input is parsed once and written once, split by record status:
+    ``store/<table>/status=stored`` holds the table, ``status=rejected`` the
+    raw text of malformed records.  Repeated keys in the dimension and
+    request tables stop the job before anything is stored.  Returns one
+    report row per table: rows read, rows stored and rows rejected.
     """
     reads = {name: csv.read_csv(spark, path, schemas.INPUTS[name], multiline=name in TEXT_TABLES)
              for name, path in inputs.items()}
@@ -36,10 +39,18 @@ def ingest(spark: SparkSession, inputs: dict[str, str], store: str) -> DataFrame
                                  for name, r in reads.items() if name in schemas.UNIQUE_KEYS})
     report = []
     for name, r in reads.items():
-        r.rows.write.mode("errorifexists").parquet(f"{store}/{name}")
-        r.rejected.write.mode("errorifexists").parquet(f"{store}/_rejected/{name}")
-        stored = spark.read.parquet(f"{store}/{name}").count()
-        rejected = spark.read.parquet(f"{store}/_rejected/{name}").count()
+        fields = [f.name for f in schemas.INPUTS[name].fields]
+        split = r.parsed.select(*fields, F.col(csv.CORRUPT_COLUMN).alias("record"),
+                                csv.record_status(r.parsed).alias("status"))
+        split.write.mode("errorifexists").partitionBy("status").parquet(f"{store}/{name}")
+        written = spark.read.parquet(f"{store}/{name}").groupBy("status").count().collect()
+        counts = {row["status"]: row["count"] for row in written}
+        stored, rejected = counts.get("stored", 0), counts.get("rejected", 0)
         report.append((name, stored + rejected, stored, rejected))
-        r.release()
     return spark.createDataFrame(report, REPORT)
+
+
+def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A table stored by :func:`ingest`, with its declared columns."""
+    fields = [f.name for f in schemas.INPUTS[name].fields]
+    return spark.read.parquet(f"{store}/{name}/status=stored").select(*fields)

@@ -15,7 +15,7 @@ def test_goods_round_trip(spark):
     df = spark.createDataFrame(rows, schemas.GOODS)
     path = tempfile.mkdtemp(prefix="csv-test-") + "/goods"
     csv.write_csv(df, path)
-    read = csv.read_csv(spark, path, schemas.GOODS, multiline=True)
+    read = csv.read_csv(spark, path, schemas.GOODS, multiline=True, persist=True)
     got = sorted(tuple(r) for r in read.rows.collect())
     # An empty name cannot be told from a missing one in CSV: both read as NULL.
     assert got == sorted(rows[:5] + [(6, None, 5)])
@@ -26,7 +26,7 @@ def test_malformed_records_are_rejected_not_shifted(spark):
     folder = tempfile.mkdtemp(prefix="csv-test-")
     with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
         f.write("ID,shop_id,item_id\n1,2,3\nx,2,3\n4,5\n5,6,7\n")
-    read = csv.read_csv(spark, folder, schemas.REQUESTS)
+    read = csv.read_csv(spark, folder, schemas.REQUESTS, persist=True)
     assert sorted(tuple(r) for r in read.rows.collect()) == [(1, 2, 3), (5, 6, 7)]
     assert read.rejected.count() == 2
 
@@ -51,3 +51,15 @@ def test_json_dictionary_keys_stay_verbatim(spark):
         json.dump(entries, f, ensure_ascii=False)
     got = {r["key"]: r["value"] for r in read_json_dictionary(spark, folder, "d").collect()}
     assert got == entries
+
+
+def test_ingest_splits_rejected_records(spark):
+    from demandcast.plans.ingest import ingest, stored_table
+    folder = tempfile.mkdtemp(prefix="ingest-test-")
+    os.makedirs(f"{folder}/requests")
+    with open(f"{folder}/requests/part.csv", "w", encoding="utf-8") as f:
+        f.write("ID,shop_id,item_id\n1,2,3\nnot-a-number,2,3\n2,5,6\n")
+    report = ingest(spark, {"forecast_requests": f"{folder}/requests"}, f"{folder}/store").collect()
+    assert [tuple(r) for r in report] == [("forecast_requests", 3, 2, 1)]
+    assert sorted(tuple(r) for r in stored_table(spark, f"{folder}/store", "forecast_requests").collect()) \
+        == [(1, 2, 3), (2, 5, 6)]
