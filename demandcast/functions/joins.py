@@ -35,3 +35,56 @@ def translate(df: DataFrame, column: str, dictionary: DataFrame, output: str | N
     joined = df.join(lookup, df[column] == lookup["_dict_key"], "left")
     return (joined.withColumn(output, F.coalesce(F.col("_dict_value"), F.col(column)))
             .drop("_dict_key", "_dict_value"))
+
+
+# Rows of one key that one task joins; keys holding more are split.
+ROWS_PER_SPLIT = 2_000_000
+
+
+def hot_keys(counts: DataFrame, keys: list[str], count_column: str,
+             rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Keys holding more than ``rows_per_split`` rows, with the number of splits each needs.
+
+    At most ``total rows / rows_per_split`` keys qualify, so the result is
+    small enough to broadcast whatever the data size.
+    """
+    return counts.filter(F.col(count_column) > rows_per_split).select(
+        *keys, F.ceil(F.col(count_column) / F.lit(rows_per_split)).cast("int").alias("_splits"))
+
+
+def split_hot_join(big: DataFrame, small: DataFrame, keys: list[str], how: str, hot: DataFrame,
+                   split_by: str) -> DataFrame:
+    """Equi-join in which the ``big`` rows of each hot key are dealt over its splits.
+
+    A hot key's ``big`` rows get a split number from a hash of ``split_by``;
+    its ``small`` row is copied once per split; the join runs on the keys
+    plus the split number.  Other keys use split 0 and one copy, so the
+    result equals the plain join, while no task receives more than about
+    ``ROWS_PER_SPLIT`` rows of one key.
+    """
+    hot = F.broadcast(hot)
+    splits = F.col("_splits")
+    spread = (big.join(hot, keys, "left")
+              .withColumn("_split", F.when(splits.isNull(), F.lit(0))
+                          .otherwise(F.pmod(F.xxhash64(F.col(split_by)), splits).cast("int")))
+              .drop("_splits"))
+    copies = (small.join(hot, keys, "left")
+              .withColumn("_split", F.explode(F.sequence(F.lit(0), F.coalesce(splits, F.lit(1)) - 1)))
+              .drop("_splits"))
+    return spread.join(copies, keys + ["_split"], how).drop("_split")
+
+
+def skew_safe_join(big: DataFrame, small: DataFrame, keys: list[str], how: str, split_by: str,
+                   key_counts: DataFrame | None = None, count_column: str = "lines",
+                   rows_per_split: int = ROWS_PER_SPLIT, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a large table to a lookup without letting one hot key swamp a task.
+
+    A lookup within the broadcast limit is broadcast.  Otherwise hot keys,
+    taken from ``key_counts`` (or counted on ``big``), are split across
+    tasks by :func:`split_hot_join`.
+    """
+    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), keys, how)
+    if key_counts is None:
+        key_counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_column))
+    return split_hot_join(big, small, keys, how, hot_keys(key_counts, keys, count_column, rows_per_split), split_by)

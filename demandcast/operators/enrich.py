@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from demandcast.functions.joins import bounded_broadcast
+from demandcast.functions.joins import bounded_broadcast, skew_safe_join
 from demandcast.operators import dimensions as dims
 
 ATTRIBUTES = ["item_category_id", "big_category", "city"]
@@ -16,14 +16,19 @@ def lookups(goods: DataFrame, item_categories: DataFrame, shops: DataFrame,
     return (dims.prepare_items(goods, item_categories, category_names), dims.prepare_shops(shops))
 
 
-def attach_attributes(df: DataFrame, items: DataFrame, shops: DataFrame) -> DataFrame:
+def attach_attributes(df: DataFrame, items: DataFrame, shops: DataFrame, split_by: str | None = None) -> DataFrame:
     """``df`` with ``item_category_id``, ``big_category`` and ``city`` by left joins.
 
     Unknown or NULL keys give NULL attributes; no row is multiplied because
     lookup keys are unique.  Lookups within the broadcast limit are
-    broadcast; a larger item table is joined by shuffle, where adaptive
-    execution splits the partition of a hot item.
+    broadcast.  At pair grain a larger item table is joined by shuffle (an
+    item has at most one pair per shop).  At line grain pass ``split_by``
+    (a unique column such as ``line_id``): items holding very many lines are
+    then split across tasks.
     """
-    out = df.join(bounded_broadcast(items), "item_id", "left")
+    if split_by is None:
+        out = df.join(bounded_broadcast(items), "item_id", "left")
+    else:
+        out = skew_safe_join(df, items, ["item_id"], "left", split_by=split_by)
     out = out.join(bounded_broadcast(shops), "shop_id", "left")
     return out.select(*df.columns, *ATTRIBUTES)

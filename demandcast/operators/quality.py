@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_HISTORY, HistoryConfig
-from demandcast.functions.joins import bounded_broadcast
+from demandcast.functions.joins import bounded_broadcast, skew_safe_join
 
 
 def repeated_keys(df: DataFrame, key: str, table: str) -> DataFrame:
@@ -68,8 +68,8 @@ def quarantine(lines: DataFrame, shops: DataFrame, goods: DataFrame, item_catego
     items = (goods.select("item_id", "item_category_id").join(cats, "item_category_id", "left")
              .groupBy("item_id").agg(F.max(F.coalesce("_cat_known", F.lit(False))).alias("_cat_known"))
              .withColumn("_item_known", F.lit(True)))
-    out = (lines.select("line_id", "shop_id", "item_id", "date_block_num", "item_cnt_day")
-           .join(known_shops, "shop_id", "left").join(bounded_broadcast(items), "item_id", "left"))
+    out = skew_safe_join(lines.select("line_id", "shop_id", "item_id", "date_block_num", "item_cnt_day")
+                         .join(known_shops, "shop_id", "left"), items, ["item_id"], "left", split_by="line_id")
     month = F.col("date_block_num")
     reason = (F.when(F.col("shop_id").isNull() | F.col("item_id").isNull() | month.isNull(), "null_key")
               .when((month < cfg.first_month) | (month > cfg.last_month), "period_out_of_range")

@@ -5,14 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.config import DEFAULT_HISTORY, month_column
+from demandcast.functions.joins import skew_safe_join
 from demandcast.operators import enrich
 from demandcast.operators import history as hist
 from demandcast.plans.dimensions import CITY_EXPR, PREFIX_EXPR
 from demandcast.sources.tables import read_retail_tables
+from demandcast.storage import new_run_dir
 
 MONTHS = [month_column(m) for m in DEFAULT_HISTORY.months]
 
 
+def _stored(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
+    """``df`` written under a new run folder and read back.
+
+    Used for the pair table that daily lines are joined to: its size check,
+    hot-pair list and join then read a stored table instead of re-running
+    the history aggregation three times.
+    """
+    path = new_run_dir(spark, job) + "/pairs"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return hist.valid_lines(read_retail_tables(spark, folder).sales)
 
@@ -43,10 +57,16 @@ def monthly_history_long(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid line with the full monthly history of its pair."""
+    """Every valid line with the full monthly history of its pair.
+
+    Pairs holding very many lines are split across tasks (their history row
+    is copied to each split), so a hot pair cannot swamp one task.
+    """
     lines = _lines(spark, folder)
-    return hist.attach_history(lines.select(*hist.LINE_COLUMNS), hist.monthly_pivot(lines)).select(
-        *hist.LINE_COLUMNS, *MONTHS)
+    wide = _stored(spark, "attach_history", hist.monthly_pivot(lines, with_lines=True))
+    joined = skew_safe_join(lines.select(*hist.LINE_COLUMNS), wide.drop("lines"), hist.PAIR_KEYS, "left",
+                            split_by="line_id", key_counts=wide.select(*hist.PAIR_KEYS, "lines"))
+    return joined.select(*hist.LINE_COLUMNS, *MONTHS)
 
 
 def shop_monthly_pivot(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +78,7 @@ def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct line, valid or not, with item category, translated category and city."""
     t = read_retail_tables(spark, folder)
     items, shops = enrich.lookups(t.goods, t.item_categories, t.shops, t.category_names)
-    return enrich.attach_attributes(hist.distinct_lines(t.sales), items, shops)
+    return enrich.attach_attributes(hist.distinct_lines(t.sales), items, shops, split_by="line_id")
 
 
 def _pair_attributes(spark: SparkSession, folder: str, pairs: DataFrame) -> DataFrame:
@@ -74,9 +94,11 @@ def sales_with_history(spark: SparkSession, folder: str) -> DataFrame:
     first and the lines meet one enriched pair table in a single join.
     """
     lines = _lines(spark, folder)
-    pairs = _pair_attributes(spark, folder, hist.monthly_pivot(lines))
-    return lines.select(*hist.LINE_COLUMNS).join(pairs, hist.PAIR_KEYS, "left").select(
-        *hist.LINE_COLUMNS, *enrich.ATTRIBUTES, *MONTHS)
+    pairs = _stored(spark, "sales_with_history",
+                    _pair_attributes(spark, folder, hist.monthly_pivot(lines, with_lines=True)))
+    joined = skew_safe_join(lines.select(*hist.LINE_COLUMNS), pairs.drop("lines"), hist.PAIR_KEYS, "left",
+                            split_by="line_id", key_counts=pairs.select(*hist.PAIR_KEYS, "lines"))
+    return joined.select(*hist.LINE_COLUMNS, *enrich.ATTRIBUTES, *MONTHS)
 
 
 def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:

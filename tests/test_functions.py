@@ -66,3 +66,17 @@ def test_bounded_broadcast_falls_back_beyond_limit(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from demandcast.functions.joins import hot_keys, split_hot_join
+    # One key holds most rows, as a best-selling item would; key 7 has no lookup row, NULL never matches.
+    keys = [0] * 300 + [1] * 20 + [2] * 5 + [7] * 3 + [None] * 2
+    big = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "line_id long, k long")
+    small = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c"), (3, "d")], "k long, v string")
+    counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    hot = hot_keys(counts, ["k"], "n", rows_per_split=50)
+    assert {r["k"]: r["_splits"] for r in hot.collect()} == {0: 6}
+    got = split_hot_join(big, small, ["k"], "left", hot, "line_id")
+    want = big.join(small, "k", "left")
+    assert sorted(got.select("line_id", "k", "v").collect()) == sorted(want.select("line_id", "k", "v").collect())
