@@ -1,4 +1,7 @@
-"""Small hand-made tables: four months (0..3) instead of 34, clipped to [0, 20]."""
+"""Small hand-made tables: four months (0..3) instead of 34, clipped to [0, 20].
+
+Every shop, item, category and sale here is made up for the tests.
+"""
 
 from __future__ import annotations
 

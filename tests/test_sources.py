@@ -10,6 +10,7 @@ from demandcast.sources.dictionaries import read_json_dictionary
 
 
 def test_goods_round_trip(spark):
+    # Item names made up for the test, with the awkward characters real names carry.
     rows = [(1, 'Game "A", deluxe', 0), (2, "  tabs\tand spaces  ", 1), (3, None, 2),
             (4, "line\nbreak", 3), (5, "Ж" * 15000, 4), (6, "", 5)]
     df = spark.createDataFrame(rows, schemas.GOODS)
@@ -25,6 +26,7 @@ def test_goods_round_trip(spark):
 def test_malformed_records_are_rejected_not_shifted(spark):
     folder = tempfile.mkdtemp(prefix="csv-test-")
     with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
+        # Deliberately malformed records, made up for the test.
         f.write("ID,shop_id,item_id\n1,2,3\nx,2,3\n4,5\n5,6,7\n")
     read = csv.read_csv(spark, folder, schemas.REQUESTS, persist=True)
     assert sorted(tuple(r) for r in read.rows.collect()) == [(1, 2, 3), (5, 6, 7)]

@@ -15,6 +15,7 @@ CFG = HistoryConfig(first_month=0, last_month=33)
 
 
 def _rows():
+    # Sales lines made up for the tests.
     t = dt.datetime
     return [
         (1, "02.01.2013", 0, 1, 10, 5.0, 2.0, t(2013, 1, 2)),
