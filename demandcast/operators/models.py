@@ -1,7 +1,8 @@
 """Spark MLlib models over the supervised frames.
 
-MLlib grows trees level by level where the reference grows them leaf by
-leaf, so forecasts agree in behaviour, not digit for digit.  Codes are fed
+MLlib grows trees level by level, not leaf by leaf, so the leaf budget of
+the forecast settings becomes a depth limit, and results agree with a
+leaf-wise booster in behaviour, not digit for digit.  Codes are fed
 as plain numbers, so trees split them by threshold.
 """
 
@@ -21,7 +22,7 @@ from demandcast.operators.history import PAIR_KEYS
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Boosted-tree settings.  The defaults of each preset follow the reference model."""
+    """Boosted-tree settings; the presets below are the forecast's standard settings."""
 
     max_iter: int
     step_size: float
@@ -43,7 +44,7 @@ class BoostingParams:
 REGRESSOR = BoostingParams(max_iter=720, step_size=0.05, max_depth=3, max_bins=55,
                            min_instances_per_node=11, subsampling_rate=0.8, feature_subset="0.2319")
 
-# Multiclass boosting defaults of the reference classifier: 100 rounds,
+# Multiclass boosting settings of the count classifier: 100 rounds,
 # rate 0.1, trees of about 31 leaves, 20 rows per leaf, 255 bins.
 CLASSIFIER = BoostingParams(max_iter=100, step_size=0.1, max_depth=5, max_bins=255,
                             min_instances_per_node=20)

@@ -190,13 +190,13 @@ def forecast_backtest_rolling(spark: SparkSession, folder: str) -> DataFrame:
     return results[0].unionByName(results[1]).unionByName(results[2])
 
 
-# Published competition scores of the reference forecasts (lower is better):
-# the boosted regressor and the boosted multiclass classifier.
+# Published competition scores (lower is better) of forecasts made with these
+# two model settings: the boosted regressor and the boosted multiclass classifier.
 PUBLISHED_SCORES = {"regressor": 1.02423, "classifier": 1.8625}
 
 
-def reference_score_reproduction(spark: SparkSession, folder: str) -> DataFrame:
-    """Published scores of the two reference models beside the same models' held-out RMSE here.
+def published_score_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Published competition scores of the two model settings beside their held-out RMSE here.
 
     The competition's month-34 actuals are not part of the data, so the
     published scores cannot be recomputed; each model is instead scored on
