@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from demandcast import schemas
 from demandcast.config import DEFAULT_HISTORY, HistoryConfig, month_column
+from demandcast.functions.joins import bounded_broadcast
+from demandcast.operators import dimensions as dims
 from demandcast.operators import features as feat
 from demandcast.operators import forecast as fc
 from demandcast.operators import history as hist
@@ -152,9 +154,9 @@ def forecast_classification(spark: SparkSession, folder: str) -> DataFrame:
     return _forecast_job(spark, folder, "classifier")
 
 
-def backtest(spark: SparkSession, t: RetailTables, target_month: int, kind: str = "regressor",
-             cfg: HistoryConfig = DEFAULT_HISTORY) -> DataFrame:
-    """Score a model on ``target_month`` without letting that month into its features.
+def backtest_pairs(spark: SparkSession, t: RetailTables, target_month: int, kind: str = "regressor",
+                   cfg: HistoryConfig = DEFAULT_HISTORY) -> DataFrame:
+    """Per evaluated pair: the model forecast, the stub forecast and the actual of ``target_month``.
 
     Pairs, codes and training use months before the target only; pairs first
     seen in the target month are forecast 0, as unseen requests are.
@@ -162,14 +164,35 @@ def backtest(spark: SparkSession, t: RetailTables, target_month: int, kind: str
     seen = cfg.up_to(target_month - 1)
     model, _, scoring = _model_and_frames(spark, t, kind, seen)
     predictions = models.predict(model, scoring)
-    evaluated = hist.clip_history(hist.monthly_pivot(hist.valid_lines(t.sales, cfg.up_to(target_month)),
-                                                     cfg.up_to(target_month)), cfg.up_to(target_month))
-    scored = evaluated.join(predictions, hist.PAIR_KEYS, "left")
-    actual, stub = F.col(month_column(target_month)), F.col(month_column(target_month - 1))
-    model_error = F.coalesce(F.col("prediction"), F.lit(0.0)) - actual
-    return scored.agg(F.lit(target_month).cast("int").alias("target_month"),
-                      F.count(F.lit(1)).alias("pairs"), fc.rmse(model_error).alias("rmse_model"),
-                      fc.rmse(stub - actual).alias("rmse_stub"), fc.rmse(actual).alias("rmse_zero"))
+    upto = cfg.up_to(target_month)
+    evaluated = hist.clip_history(hist.monthly_pivot(hist.valid_lines(t.sales, upto), upto), upto)
+    return evaluated.join(predictions, hist.PAIR_KEYS, "left").select(
+        *hist.PAIR_KEYS, F.coalesce(F.col("prediction"), F.lit(0.0)).alias("forecast"),
+        F.col(month_column(target_month - 1)).alias("stub"), F.col(month_column(target_month)).alias("actual"))
+
+
+def _scores(scored: DataFrame) -> list:
+    return [F.count(F.lit(1)).alias("pairs"), fc.rmse(F.col("forecast") - F.col("actual")).alias("rmse_model"),
+            fc.rmse(F.col("stub") - F.col("actual")).alias("rmse_stub"), fc.rmse(F.col("actual")).alias("rmse_zero")]
+
+
+def backtest(spark: SparkSession, t: RetailTables, target_month: int, kind: str = "regressor",
+             cfg: HistoryConfig = DEFAULT_HISTORY) -> DataFrame:
+    """One row: RMSE of the model, the stub and the zero forecast on held-out ``target_month``."""
+    scored = backtest_pairs(spark, t, target_month, kind, cfg)
+    return scored.agg(F.lit(target_month).cast("int").alias("target_month"), *_scores(scored))
+
+
+def forecast_error_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out month-33 RMSE of the regressor, stub and zero forecasts per translated top-level category.
+
+    Shows where the model helps and where it does no better than repeating
+    last month; pairs of unknown items or categories form the NULL group.
+    """
+    t = read_retail_tables(spark, folder)
+    scored = backtest_pairs(spark, t, DEFAULT_HISTORY.last_month, "regressor")
+    items = dims.prepare_items(t.goods, t.item_categories, t.category_names).select("item_id", "big_category")
+    return scored.join(bounded_broadcast(items), "item_id", "left").groupBy("big_category").agg(*_scores(scored))
 
 
 def forecast_backtest_regression(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,16 @@ def test_split_hot_join_equals_plain_join(spark):
     got = split_hot_join(big, small, ["k"], "left", hot, "line_id")
     want = big.join(small, "k", "left")
     assert sorted(got.select("line_id", "k", "v").collect()) == sorted(want.select("line_id", "k", "v").collect())
+
+
+def test_skew_safe_join_split_path_on_real_lines(spark, sf001):
+    from demandcast.functions.joins import skew_safe_join
+    from demandcast.operators import history as hist
+    from demandcast.sources.tables import read_retail_tables
+    lines = hist.valid_lines(read_retail_tables(spark, sf001).sales).select(*hist.LINE_COLUMNS)
+    wide = hist.monthly_pivot(lines, with_lines=True)
+    split = skew_safe_join(lines, wide.drop("lines"), hist.PAIR_KEYS, "left", split_by="line_id",
+                           key_counts=wide.select(*hist.PAIR_KEYS, "lines"), rows_per_split=3,
+                           max_broadcast_rows=0)
+    plain = lines.join(wide.drop("lines"), hist.PAIR_KEYS, "left")
+    assert sorted(split.select(*plain.columns).collect()) == sorted(plain.collect())
