@@ -195,6 +195,17 @@ def forecast_error_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return scored.join(bounded_broadcast(items), "item_id", "left").groupBy("big_category").agg(*_scores(scored))
 
 
+def forecast_error_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out month-33 RMSE of the regressor, stub and zero forecasts per corrected city.
+
+    Pairs of shops missing from the shop table form the NULL group.
+    """
+    t = read_retail_tables(spark, folder)
+    scored = backtest_pairs(spark, t, DEFAULT_HISTORY.last_month, "regressor")
+    shops = dims.prepare_shops(t.shops)
+    return scored.join(bounded_broadcast(shops), "shop_id", "left").groupBy("city").agg(*_scores(scored))
+
+
 def forecast_backtest_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The regressor scored on held-out month 33 beside the stub and zero forecasts."""
     return backtest(spark, read_retail_tables(spark, folder), DEFAULT_HISTORY.last_month, "regressor")
