@@ -14,10 +14,33 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Target size of one shuffle partition, and the bounds on their number.
+PARTITION_BYTES = 128 * 1024 * 1024
+MIN_PARTITIONS = 200
+MAX_PARTITIONS = 200_000
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Shuffle partitions for an input of ``input_bytes``: about one per ``partition_bytes``.
+
+    The count is an upper bound that keeps every reducer within executor
+    memory at the largest shuffle (the line de-duplication moves about the
+    projected input once); adaptive execution coalesces partitions for the
+    smaller, pre-aggregated shuffles that follow.
+    """
+    wanted = -(-int(input_bytes) // int(partition_bytes))
+    return max(MIN_PARTITIONS, min(MAX_PARTITIONS, wanted))
+
+
+def cluster_conf(input_bytes: int) -> dict[str, str]:
+    """Settings for a cluster session reading ``input_bytes`` of sales lines."""
+    return {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes))}
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, driver_memory: str = "8g",
                   app_name: str = "demandcast", extra: dict[str, str] | None = None) -> SparkSession:

@@ -93,3 +93,11 @@ def test_skew_safe_join_split_path_on_real_lines(spark, sf001):
                            max_broadcast_rows=0)
     plain = lines.join(wide.drop("lines"), hist.PAIR_KEYS, "left")
     assert sorted(split.select(*plain.columns).collect()) == sorted(plain.collect())
+
+
+def test_shuffle_partitions_follow_input_size():
+    from demandcast.session import cluster_conf, shuffle_partitions_for
+    assert shuffle_partitions_for(10 * 1024 ** 2) == 200
+    assert shuffle_partitions_for(1024 ** 4) == 8192
+    assert shuffle_partitions_for(100 * 1024 ** 5) == 200_000
+    assert cluster_conf(1024 ** 4)["spark.sql.shuffle.partitions"] == "8192"
