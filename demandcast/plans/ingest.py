@@ -33,7 +33,7 @@ def ingest(spark: SparkSession, inputs: dict[str, str], store: str) -> DataFrame
     request tables stop the job before anything is stored.  Returns one
     report row per table: rows read, rows stored and rows rejected.
     """
-    reads = {name: csv.read_csv(spark, path, schemas.INPUTS[name], multiline=name in TEXT_TABLES)
+    reads = {name: csv.read_csv(spark, path, schemas.INPUTS[name], multiline=name in TEXT_TABLES, persist=False)
              for name, path in inputs.items()}
     quality.require_unique_keys({name: (r.rows, schemas.UNIQUE_KEYS[name])
                                  for name, r in reads.items() if name in schemas.UNIQUE_KEYS})
