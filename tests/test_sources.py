@@ -65,3 +65,10 @@ def test_ingest_splits_rejected_records(spark):
     assert [tuple(r) for r in report] == [("forecast_requests", 3, 2, 1)]
     assert sorted(tuple(r) for r in stored_table(spark, f"{folder}/store", "forecast_requests").collect()) \
         == [(1, 2, 3), (2, 5, 6)]
+
+
+def test_written_submission_can_be_counted(spark, sf001):
+    import duckdb
+    from demandcast.plans import features
+    requests = duckdb.sql(f"SELECT COUNT(*) FROM '{sf001}/forecast_requests.parquet'").fetchall()[0][0]
+    assert features.stub_forecast_submission(spark, sf001).count() == requests
