@@ -156,6 +156,8 @@ def calibrate(models: LanguageModels, texts: dict[str, list[str]]) -> LanguageMo
 
 def fit(texts: dict[str, list[str]]) -> LanguageModels:
     """Models and limits from texts by language; every fifth text sets the limits, the rest are learnt."""
+    if not texts:
+        return LanguageModels((), [], [], [], *[np.zeros(0)] * 3)
     learnt = {lang: [t for i, t in enumerate(part) if i % 5 != 4 or len(part) < 5] for lang, part in texts.items()}
     return calibrate(estimate(learnt), {lang: part[4::5] or part for lang, part in texts.items()})
 

@@ -9,6 +9,7 @@ it would if all had to pass.
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 
 import numpy as np
@@ -21,13 +22,14 @@ from demandcast.storage import new_run_dir
 
 WHITE_SPACE = "\x20\x09\x0A\x0B\x0C\x0D"
 SYMBOLS = "#*$%&|<>"
-UPPER_CASE = bytes(range(ord("A"), ord("Z") + 1))
+UPPER_CASE = string.ascii_uppercase.encode()
+SIGNS = (string.punctuation + string.digits).encode()
 
 # Passages that repeat are found by windows of so many words.
 REPEAT_WINDOW = 8
 
 MEASURES = T.StructType([T.StructField(name, T.LongType()) for name in (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_distinct")])
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_signs", "n_distinct")])
 
 _WINDOW_FACTORS = np.random.default_rng(8).integers(1, 2**63, REPEAT_WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -58,7 +60,8 @@ def measure(text: str) -> tuple[int, ...]:
     hashes = np.fromiter(map(hash, found), np.int64, len(found)).view(np.uint64)
     return (len(found), len(text) - sum(map(text.count, WHITE_SPACE)), sum(map(text.count, SYMBOLS)),
             lines.total() - len(lines), repeated_words(hashes), lines.total(),
-            len(spelled) - len(spelled.translate(None, UPPER_CASE)), len(set(found)))
+            len(spelled) - len(spelled.translate(None, UPPER_CASE)), len(spelled) - len(spelled.translate(None, SIGNS)),
+            len(set(found)))
 
 
 def measures(text: Column) -> Column:
@@ -77,10 +80,12 @@ def _rule(good: Column, bad: Column) -> Column:
 def rules() -> dict[str, Column]:
     """Votes over the measures: 1 for good, 0 for bad, NULL to abstain."""
     symbols, upper = _share("n_symbols", "word_chars"), _share("n_upper", "word_chars")
+    signs = _share("n_signs", "word_chars")
     copied, repeated = _share("n_dup_lines", "n_lines"), _share("n_repeat_words", "n_words")
     varied, length = _share("n_distinct", "n_words"), _share("word_chars", "n_words")
     return {
         "few_symbols": _rule(symbols < 0.03, symbols > 0.1),
+        "mostly_letters": _rule(signs < 0.08, signs > 0.12),
         "few_capitals": _rule(upper < 0.15, upper > 0.4),
         "few_copied_lines": _rule((copied < 0.05) & (F.col("n_lines") > 1), copied > 0.3),
         "few_repeated_passages": _rule(repeated < 0.05, repeated > 0.3),
@@ -90,24 +95,25 @@ def rules() -> dict[str, Column]:
     }
 
 
-def agreement(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """Each rule's accuracy, and each vote pattern's probability of being good.
+def agreement(votes: np.ndarray, counts: np.ndarray, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
+    """Each rule's accuracy on bad and on good documents, and each vote pattern's probability of being good.
 
     ``votes``: patterns by rules, 1, 0 or -1 for abstaining; ``counts``: the
-    documents of each pattern.  A rule is taken to be right more often than
-    not, whichever way it votes, which tells good from bad.
+    documents of each pattern.  The start, and the limits of each accuracy,
+    tell good from bad: rules seldom vote against a good document, while a bad
+    one passes many.
     """
-    sign = np.where(votes < 0, 0, 2 * votes - 1)
-    accuracy, prior = np.full(votes.shape[1], 0.8), 0.7
+    against, voted = (votes == 0).astype(float), (votes >= 0).astype(float)
+    blamed, prior = np.array([[0.5], [0.02]]) * np.ones(votes.shape[1]), 0.8
     for _ in range(rounds):
-        odds = np.log(prior / (1 - prior)) + sign @ np.log(accuracy / (1 - accuracy))
-        good = 1 / (1 + np.exp(-odds))
-        right = np.where(sign > 0, good[:, None], np.where(sign < 0, 1 - good[:, None], 0))
-        voted = ((sign != 0) * counts[:, None]).sum(0)
-        # Ten documents' worth of belief in 0.8 steadies rules that hardly vote.
-        accuracy = np.clip(((right * counts[:, None]).sum(0) + 8) / (voted + 10), 0.6, 0.98)
+        chance = against @ np.log(blamed).T + (voted - against) @ np.log(1 - blamed).T
+        good = 1 / (1 + (1 - prior) / prior * np.exp(np.clip(chance[:, 0] - chance[:, 1], -50, 50)))
+        weight = np.stack([1 - good, good]) * counts
+        # Some documents' worth of belief in the start steadies rules that hardly vote.
+        blamed = (weight @ against + [[5], [0.2]]) / (weight @ voted + 10)
+        blamed = np.clip(blamed, [[0.2], [0.002]], [[0.98], [0.05]])
         prior = np.clip((good * counts).sum() / max(counts.sum(), 1), 0.2, 0.95)
-    return accuracy, good
+    return np.stack([blamed[0], 1 - blamed[1]]), good
 
 
 def judge(measured: DataFrame) -> DataFrame:
