@@ -10,6 +10,8 @@ reader can fetch the counts without the ids, or the pages of a few documents.
 from __future__ import annotations
 
 import os
+import string
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -29,7 +31,10 @@ ROW_GROUP_BYTES = 64 * 1024 * 1024
 PAGE_BYTES = 1024 * 1024
 
 # Words remembered in each Python process, about 200 bytes each; beyond that it starts afresh.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 400_000
+
+# Signs after a word that are encoded apart from it; an apostrophe may belong to it.
+ENDING = string.punctuation.replace("'", "")
 
 FILE_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, tokens array<int>"
 
@@ -37,34 +42,40 @@ FILE_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, tokens
 class WordTokenizer(dict):
     """Maps each word seen to its ids as little-endian 32-bit integers.
 
-    For vocabularies that drop white space, so that words between spaces and
-    line ends are encoded independently of each other.
+    For vocabularies that ignore case and white space and encode runs of
+    letters apart from other signs, so that what stands between spaces and line
+    ends is encoded on its own, and most words reach the merge model directly.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-
-    def learn(self, words: set[str]) -> None:
-        """Encode all unseen words in one call, and share out the ids by where their tokens start."""
-        new = sorted(words - self.keys())
-        if not new:
-            return
-        starts = np.cumsum([0] + [len(w) + 1 for w in new])
-        encoded = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4")
-        owner = np.searchsorted(starts, np.array([o[0] for o in encoded.offsets], np.int64), "right") - 1
-        ends = np.searchsorted(owner, np.arange(len(new)), "right")
-        flat = ids.tobytes()
-        self.update(zip(new, (flat[4 * a:4 * z] for a, z in zip([0, *ends[:-1].tolist()], ends.tolist()))))
+        self.model = self.tokenizer.model
+        # Letters as the merge model wants them, their bytes written as one character each.
+        small = [chr(code) for code in range(256) if chr(code).isalpha() and chr(code).islower()]
+        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in small}
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(ENDING)
+        if letters.isalpha() and max(letters) < "\u0100":
+            small = letters.lower()
+            if small == word:
+                ids = struct.pack("<%dI" % len(found := self.model.tokenize(small.translate(self.spelling))), *[t.id for t in found])
+            else:
+                ids = self[small] + (self[word[len(letters):]] if letters != word else b"")
+        else:
+            ids = self._whole(word)
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids."""
-        found = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self) > WORDS_KEPT:
             self.clear()
-        self.learn(set().union(*found))
-        return [b"".join(map(self.__getitem__, words)) for words in found]
+        return [b"".join(map(self.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
 
 
 @lru_cache(maxsize=1)
