@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandcast.llm.text import held_out, labelled_texts, letters, per_text, segment, table
+from demandcast.llm.text import held_out, labelled_texts, letters, per_text, segment, table, text_slices
 
 # Predicted toxic from this score on.
 TOXIC_FROM = 0.3
@@ -32,7 +32,11 @@ DIMENSIONS = 4
 
 # Pull of every vector towards zero, as a share of it added to its gradient.
 DECAY = 1e-6
-RATE = 0.05
+
+# How much worse it is to take a clean text for toxic than to miss a toxic one.
+CLEAN_WEIGHT = 5
+# Step size of the training.
+RATE = 0.1
 SCORE = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
 
 # Odd multipliers that hash the letters of an n-gram, nearest first, and one start value per length.
@@ -119,10 +123,10 @@ class _Means:
     """Means of the entries that ``index`` picks between ``starts``, and the way back for gradients."""
 
     def __init__(self, index: np.ndarray, starts: np.ndarray, entries: int):
-        self.index, self.starts = index, starts
+        self.index, self.starts = index.astype(np.int32), starts
         self.size = np.maximum(np.diff(starts), 1).astype(np.float32)
         order = np.argsort(index, kind="stable")
-        self.owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[order]
+        self.owner = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))[order]
         self.entry_starts = np.searchsorted(index[order], np.arange(entries + 1))
 
     def of(self, rows: np.ndarray) -> np.ndarray:
@@ -132,16 +136,13 @@ class _Means:
         return np.stack([segment(np.add, row[self.owner], self.entry_starts) for row in gradient / self.size])
 
 
-def _first_weights(symbols: np.ndarray, text_starts: np.ndarray, toxic: np.ndarray,
-                   learnt: np.ndarray) -> np.ndarray:
+def _first_weights(texts: list[str], toxic: np.ndarray, learnt: np.ndarray) -> np.ndarray:
     """By bucket, how many more toxic texts hold its n-grams than would by chance, in standard errors."""
-    _, found = _words_and_ngrams(symbols)
     texts_with = np.zeros((2, 1 << BUCKET_BITS), np.float32)
     for i in np.flatnonzero(learnt):
         seen = np.zeros(1 << BUCKET_BITS, bool)
-        for bucket, whole in found:
-            part = slice(text_starts[i], text_starts[i + 1])
-            seen[bucket[part][whole[part]]] = True
+        for bucket, whole in _words_and_ngrams(letters([texts[i]])[0])[1]:
+            seen[bucket[whole]] = True
         texts_with[int(toxic[i])] += seen
     expected = texts_with.sum(0) * toxic[learnt].mean()
     surplus = (texts_with[1] - expected) / np.sqrt(expected + 1)
@@ -184,19 +185,21 @@ def fit(examples: list[tuple[str, int]], steps: int = 15, rounds: int = 2, seed:
     truth = np.array([label for _, label in examples], bool)
     if len(set(truth)) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 1.0, -3.0)
-    symbols, text_starts = letters([text for text, _ in examples])
-    word_starts, _ = _words_and_ngrams(symbols)
+    texts = [text for text, _ in examples]
+    symbols, text_starts = letters(texts)
+    word_starts = np.flatnonzero((symbols[1:] != 0) & (symbols[:-1] == 0)) + 1
     window_starts, first_window = _windows(word_starts, text_starts)
     spelled = symbols[word_starts[0]:].astype("<u2").tobytes().decode("utf-16-le", "surrogatepass").split("\0")
     text_of = np.repeat(np.arange(len(truth)), np.diff(first_window))
     random = np.random.default_rng(seed)
     learnt = np.arange(len(truth)) % 4 != 3
     vectors = random.normal(0, 0.01, (DIMENSIONS, 1 << BUCKET_BITS)).astype(np.float32)
-    vectors[0] = _first_weights(symbols, text_starts, truth, learnt)
+    vectors[0] = _first_weights(texts, truth, learnt)
     softmax, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
     softmax[:, 0] = -0.5, 0.5
     for turn in range(rounds + 1):
-        by_window, _ = window_logits((softmax[1] - softmax[0]) @ vectors, symbols, text_starts)
+        weights = (softmax[1] - softmax[0]) @ vectors
+        by_window = np.concatenate([window_logits(weights, *letters(part))[0] for part in text_slices(texts)])
         worst = segment(np.maximum, by_window, first_window)
         if turn < rounds:
             # A toxic text gives its worst windows, up to half-way down to a usual one; a clean text gives all.
@@ -210,8 +213,8 @@ def fit(examples: list[tuple[str, int]], steps: int = 15, rounds: int = 2, seed:
         clean, bad = np.sort(worst[~truth]), np.sort(worst[truth])
     levels = np.sort(np.concatenate([clean, bad]))
     levels = (levels[1:] + levels[:-1]) / 2
-    gain = (1 - np.searchsorted(bad, levels) / len(bad)) - 10 * (1 - np.searchsorted(clean, levels) / len(clean))
-    level = np.median(levels[gain >= gain.max() - 1e-9])
+    gain = (1 - np.searchsorted(bad, levels) / len(bad)) - CLEAN_WEIGHT * (1 - np.searchsorted(clean, levels) / len(clean))
+    level = np.quantile(levels[gain >= gain.max() - 0.01], 0.9)
     slope = 3 / max(np.median(bad) - level, 0.1)
     bias = float(bias[1] - bias[0])
     return ToxicityModel((softmax[1] - softmax[0]) @ vectors, bias, float(slope),
@@ -233,8 +236,8 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     return per_text(score, SCORE)(text)
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame, per_class: int = 1500,
-                  max_chars: int = 20_000) -> ToxicityModel:
+def fit_on_labels(documents: DataFrame, labels: DataFrame, per_class: int = 900,
+                  max_chars: int = 10_000) -> ToxicityModel:
     """Fit on at most ``per_class`` toxic and as many clean documents of up to ``max_chars`` characters."""
     return fit(labelled_texts(documents, labels, "toxic", per_class, max_chars))
 
