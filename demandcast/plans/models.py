@@ -1,7 +1,7 @@
 """Model jobs: fitting, predicting, answering requests and backtesting.
 
 A fitted model is stored with the code books of its pair table under a key
-made of the training data's signature and the model settings.  Jobs that
+made of the signatures of both and the model settings.  Jobs that
 train on the same data with the same settings load it instead of fitting
 again, so fit, predict and forecast share one model, and scoring always uses
 the codes the model was trained with.
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -32,60 +33,75 @@ from demandcast.sources.tables import RetailTables, read_retail_tables
 from demandcast.storage import new_run_dir, work_root
 
 
-# Bumped whenever the layout of stored pipelines changes, so stale models are never loaded.
-MODEL_FORMAT = 2
+# Bumped whenever the layout of stored models or the order of training rows changes, so stale ones are never loaded.
+MODEL_FORMAT = 3
+
+# Training rows of one partition.
+ROWS_PER_PARTITION = 30_000
 
 
 def table_signature(df: DataFrame) -> str:
     """Row count and an order-independent hash sum of every row: equal tables give equal signatures."""
-    row = df.select(F.pmod(F.xxhash64(*df.columns), F.lit(2_147_483_647)).alias("h")) \
+    row = df.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")) \
         .agg(F.count(F.lit(1)).alias("n"), F.sum("h").alias("s")).first()
     return f"{row['n']}-{row['s']}"
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core: MLlib trains data-parallel over partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def arranged(training: DataFrame) -> DataFrame:
+    """Training rows dealt over partitions by pair and sorted, in as many as their number asks for.
+
+    MLlib samples rows partition by partition, so their arrangement shapes
+    the model.  This one depends on the rows alone, not on the machine.
+    """
+    partitions = max(1, -(-training.count() // ROWS_PER_PARTITION))
+    return training.repartition(partitions, *hist.PAIR_KEYS).sortWithinPartitions(*hist.PAIR_KEYS)
+
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
-def fitted_model(spark: SparkSession, training: DataFrame, kind: str, pipeline_settings: dict,
-                 build) -> PipelineModel:
-    """Load the stored model for this training data and settings, or fit and store it."""
+
+def fitted_model(spark: SparkSession, training: DataFrame, books: DataFrame, kind: str, pipeline_settings: dict,
+                 build) -> tuple[PipelineModel, DataFrame]:
+    """The model of this training data, code books and settings with its books: loaded, or fitted and stored.
+
+    Model and books are saved in one new folder, whose name is published only
+    once both are complete.  A save that stopped midway is thus never read,
+    and the next run fits again.  Errors while loading are raised.
+    """
     key = hashlib.sha1(json.dumps({"format": MODEL_FORMAT, "kind": kind, "settings": pipeline_settings,
-                                   "data": table_signature(training)}, sort_keys=True).encode()).hexdigest()
-    path = f"{work_root(spark)}/models/{kind}-{key}"
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        pass
-    train = _spread(training).cache()
-    model = build(train).fit(train)
-    train.unpersist()
-    try:
-        model.write().save(path)
-    except Exception:
-        # Another run left something at this path (say, a save stopped midway);
-        # keep it untouched and store this model beside it.
-        model.write().save(f"{path}-{uuid.uuid4().hex}")
-    return model
-
-
-def _regressor(spark, training: DataFrame, n_lags: int, params: models.BoostingParams) -> PipelineModel:
+                                   "data": table_signature(training), "books": table_signature(books)},
+                                  sort_keys=True).encode()).hexdigest()
+    shelf = f"{work_root(spark)}/models/{kind}-{key}"
+    if not _exists(spark, f"{shelf}/published/_SUCCESS"):
+        train = arranged(training).cache()
+        model = build(train).fit(train)
+        train.unpersist()
+        folder = f"{shelf}/{uuid.uuid4().hex}"
+        model.write().save(f"{folder}/pipeline")
+        books.write.parquet(f"{folder}/code_books")
+        spark.createDataFrame([(folder,)], "folder string").write.mode("append").parquet(f"{shelf}/published")
+    folder = spark.read.parquet(f"{shelf}/published").agg(F.min("folder")).first()[0]
+    return PipelineModel.load(f"{folder}/pipeline"), spark.read.parquet(f"{folder}/code_books")
+
+
+def _regressor(spark, training: DataFrame, books: DataFrame, n_lags: int, params: models.BoostingParams):
     names = feat.feature_names(n_lags)
-    return fitted_model(spark, training, "gbt_regressor", {"features": names, **asdict(params)},
+    return fitted_model(spark, training, books, "gbt_regressor", {"features": names, **asdict(params)},
                         lambda train: models.regressor_pipeline(names, params))
 
 
-def _classifier(spark, training: DataFrame, n_lags: int, params: models.BoostingParams) -> PipelineModel:
+def _classifier(spark, training: DataFrame, books: DataFrame, n_lags: int, params: models.BoostingParams):
     names = feat.feature_names(n_lags)
-    return fitted_model(spark, training, "gbt_classifier", {"features": names, **asdict(params)},
+    return fitted_model(spark, training, books, "gbt_classifier", {"features": names, **asdict(params)},
                         lambda train: models.classifier_pipeline(names, train, params))
 
 
-def _forest(spark, training: DataFrame, n_lags: int, trees: int = models.FOREST_TREES) -> PipelineModel:
+def _forest(spark, training: DataFrame, books: DataFrame, n_lags: int, trees: int = models.FOREST_TREES):
     names = feat.feature_names(n_lags)
-    return fitted_model(spark, training, "forest_classifier", {"features": names, "trees": trees},
+    return fitted_model(spark, training, books, "forest_classifier", {"features": names, "trees": trees},
                         lambda train: models.forest_pipeline(names, train, trees))
 
 
@@ -94,14 +110,14 @@ KINDS = {"regressor": _regressor, "classifier": _classifier, "forest": _forest}
 
 def _model_and_frames(spark: SparkSession, t: RetailTables, kind: str, cfg: HistoryConfig = DEFAULT_HISTORY,
                       params: models.BoostingParams | None = None):
-    pairs, _ = build_pair_table(spark, t, cfg, job=f"{kind}_pairs")
+    pairs, books = build_pair_table(spark, t, cfg, job=f"{kind}_pairs")
     training, scoring = feat.training_frame(pairs, cfg), feat.scoring_frame(pairs, cfg)
     n_lags = cfg.last_month - cfg.first_month
     if kind == "forest":
-        model = _forest(spark, training, n_lags)
+        model, _ = _forest(spark, training, books, n_lags)
     else:
         default = models.REGRESSOR if kind == "regressor" else models.CLASSIFIER
-        model = KINDS[kind](spark, training, n_lags, params or default)
+        model, _ = KINDS[kind](spark, training, books, n_lags, params or default)
     return model, training, scoring
 
 
@@ -220,7 +236,9 @@ def forecast_backtest_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Walk-forward backtest of the regressor for target months 31, 32 and 33."""
     t = read_retail_tables(spark, folder)
     last = DEFAULT_HISTORY.last_month
-    results = [backtest(spark, t, m, "regressor") for m in (last - 2, last - 1, last)]
+    # Each fit is a chain of small jobs, so several side by side keep the executors busy.
+    with ThreadPoolExecutor(3) as pool:
+        results = list(pool.map(lambda month: backtest(spark, t, month, "regressor"), (last - 2, last - 1, last)))
     return results[0].unionByName(results[1]).unionByName(results[2])
 
 
