@@ -192,7 +192,8 @@ def fit(examples: list[tuple[str, int]], steps: int = 15, rounds: int = 2, seed:
     spelled = symbols[word_starts[0]:].astype("<u2").tobytes().decode("utf-16-le", "surrogatepass").split("\0")
     text_of = np.repeat(np.arange(len(truth)), np.diff(first_window))
     random = np.random.default_rng(seed)
-    learnt = np.arange(len(truth)) % 4 != 3
+    # Of each class, every fourth text is kept from training.
+    learnt = np.where(truth, np.cumsum(truth), np.cumsum(~truth)) % 4 != 0
     vectors = random.normal(0, 0.01, (DIMENSIONS, 1 << BUCKET_BITS)).astype(np.float32)
     vectors[0] = _first_weights(texts, truth, learnt)
     softmax, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
@@ -212,7 +213,8 @@ def fit(examples: list[tuple[str, int]], steps: int = 15, rounds: int = 2, seed:
     if not len(clean) or not len(bad):
         clean, bad = np.sort(worst[~truth]), np.sort(worst[truth])
     levels = np.sort(np.concatenate([clean, bad]))
-    levels = (levels[1:] + levels[:-1]) / 2
+    # Misspellings never seen score below those learnt from, so across a gap the limit stays near the clean texts.
+    levels = levels[:-1] + (levels[1:] - levels[:-1]) / 4
     gain = (1 - np.searchsorted(bad, levels) / len(bad)) - CLEAN_WEIGHT * (1 - np.searchsorted(clean, levels) / len(clean))
     level = np.quantile(levels[gain >= gain.max() - 0.01], 0.9)
     slope = 3 / max(np.median(bad) - level, 0.1)
