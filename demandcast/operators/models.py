@@ -11,18 +11,19 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.operators.count_classes import CountClassifier
 from demandcast.operators.history import PAIR_KEYS
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """Boosted-tree settings; the presets below are the forecast's standard settings."""
+    """Settings of boosted regression trees; the preset below holds the forecast's standard ones."""
 
     max_iter: int
     step_size: float
@@ -44,11 +45,6 @@ class BoostingParams:
 REGRESSOR = BoostingParams(max_iter=720, step_size=0.05, max_depth=3, max_bins=55,
                            min_instances_per_node=11, subsampling_rate=0.8, feature_subset="0.2319")
 
-# Multiclass boosting settings of the count classifier: 100 rounds,
-# rate 0.1, trees of about 31 leaves, 20 rows per leaf, 255 bins.
-CLASSIFIER = BoostingParams(max_iter=100, step_size=0.1, max_depth=5, max_bins=255,
-                            min_instances_per_node=20)
-
 # Forest alternative: 20 trees, no boosting.
 FOREST_TREES = 20
 
@@ -76,27 +72,6 @@ def _class_stages(features: list[str], training: DataFrame):
     return indexer.fit(training), _assembler(features)
 
 
-def classifier_pipeline(features: list[str], training: DataFrame, params: BoostingParams = CLASSIFIER,
-                        parallelism: int | None = None) -> Pipeline:
-    """One-vs-rest boosted binary trees, one per class (MLlib boosting is binary only).
-
-    Up to ``parallelism`` classes (8 by default) train at once: each booster
-    is a chain of small jobs, so running several side by side keeps the
-    executors busy, while the cap bounds how many binned copies of the
-    training data are cached together.
-    """
-    indexer, assembler = _class_stages(features, training)
-    parallelism = parallelism or min(8, max(1, len(indexer.labelsArray[0])))
-    gbt = GBTClassifier(featuresCol="features", labelCol="class_index", lossType="logistic",
-                        maxIter=params.max_iter, stepSize=params.step_size, maxDepth=params.max_depth,
-                        maxBins=params.max_bins, minInstancesPerNode=params.min_instances_per_node,
-                        subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
-                        seed=params.seed, checkpointInterval=params.checkpoint_interval, **params.extra)
-    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="class_index",
-                    predictionCol="class_prediction", parallelism=parallelism)
-    return Pipeline(stages=[indexer, assembler, ovr, _back_to_label(indexer)])
-
-
 def forest_pipeline(features: list[str], training: DataFrame, trees: int = FOREST_TREES,
                     seed: int = 9) -> Pipeline:
     """A random forest over the count classes."""
@@ -116,7 +91,7 @@ def fit(pipeline: Pipeline, training: DataFrame) -> PipelineModel:
     return pipeline.fit(training)
 
 
-def predict(model: PipelineModel, frame: DataFrame) -> DataFrame:
+def predict(model: PipelineModel | CountClassifier, frame: DataFrame) -> DataFrame:
     """``shop_id, item_id[, label], prediction`` for every row of ``frame``.
 
     Classifier outputs are mapped back to the count each class stands for.

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from demandcast import schemas
 from demandcast.config import DEFAULT_HISTORY, HistoryConfig, month_column
 from demandcast.functions.joins import bounded_broadcast
+from demandcast.operators import count_classes
 from demandcast.operators import dimensions as dims
 from demandcast.operators import features as feat
 from demandcast.operators import forecast as fc
 from demandcast.operators import history as hist
 from demandcast.operators import models
+from demandcast.operators.count_classes import ClassBoosting
 from demandcast.plans.features import build_pair_table, checked_tables
 from demandcast.sources import csv
 from demandcast.sources.tables import RetailTables, read_retail_tables
@@ -64,7 +66,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def fitted_model(spark: SparkSession, training: DataFrame, books: DataFrame, kind: str, pipeline_settings: dict,
-                 build) -> tuple[PipelineModel, DataFrame]:
+                 fit, load=PipelineModel.load):
     """The model of this training data, code books and settings with its books: loaded, or fitted and stored.
 
     Model and books are saved in one new folder, whose name is published only
@@ -77,46 +79,46 @@ def fitted_model(spark: SparkSession, training: DataFrame, books: DataFrame, kin
     shelf = f"{work_root(spark)}/models/{kind}-{key}"
     if not _exists(spark, f"{shelf}/published/_SUCCESS"):
         train = arranged(training).cache()
-        model = build(train).fit(train)
-        train.unpersist()
         folder = f"{shelf}/{uuid.uuid4().hex}"
-        model.write().save(f"{folder}/pipeline")
+        fit(train).save(f"{folder}/pipeline")
+        train.unpersist()
         books.write.parquet(f"{folder}/code_books")
         spark.createDataFrame([(folder,)], "folder string").write.mode("append").parquet(f"{shelf}/published")
     folder = spark.read.parquet(f"{shelf}/published").agg(F.min("folder")).first()[0]
-    return PipelineModel.load(f"{folder}/pipeline"), spark.read.parquet(f"{folder}/code_books")
+    return load(f"{folder}/pipeline"), spark.read.parquet(f"{folder}/code_books")
 
 
 def _regressor(spark, training: DataFrame, books: DataFrame, n_lags: int, params: models.BoostingParams):
     names = feat.feature_names(n_lags)
     return fitted_model(spark, training, books, "gbt_regressor", {"features": names, **asdict(params)},
-                        lambda train: models.regressor_pipeline(names, params))
+                        lambda train: models.regressor_pipeline(names, params).fit(train))
 
 
-def _classifier(spark, training: DataFrame, books: DataFrame, n_lags: int, params: models.BoostingParams):
+def _classifier(spark, training: DataFrame, books: DataFrame, n_lags: int, params: ClassBoosting):
     names = feat.feature_names(n_lags)
-    return fitted_model(spark, training, books, "gbt_classifier", {"features": names, **asdict(params)},
-                        lambda train: models.classifier_pipeline(names, train, params))
+    return fitted_model(spark, training, books, "count_classifier", {"features": names, **asdict(params)},
+                        lambda train: count_classes.fit(train, names, params),
+                        lambda path: count_classes.load(spark, path, names))
 
 
 def _forest(spark, training: DataFrame, books: DataFrame, n_lags: int, trees: int = models.FOREST_TREES):
     names = feat.feature_names(n_lags)
     return fitted_model(spark, training, books, "forest_classifier", {"features": names, "trees": trees},
-                        lambda train: models.forest_pipeline(names, train, trees))
+                        lambda train: models.forest_pipeline(names, train, trees).fit(train))
 
 
 KINDS = {"regressor": _regressor, "classifier": _classifier, "forest": _forest}
 
 
 def _model_and_frames(spark: SparkSession, t: RetailTables, kind: str, cfg: HistoryConfig = DEFAULT_HISTORY,
-                      params: models.BoostingParams | None = None):
+                      params: models.BoostingParams | ClassBoosting | None = None):
     pairs, books = build_pair_table(spark, t, cfg, job=f"{kind}_pairs")
     training, scoring = feat.training_frame(pairs, cfg), feat.scoring_frame(pairs, cfg)
     n_lags = cfg.last_month - cfg.first_month
     if kind == "forest":
         model, _ = _forest(spark, training, books, n_lags)
     else:
-        default = models.REGRESSOR if kind == "regressor" else models.CLASSIFIER
+        default = models.REGRESSOR if kind == "regressor" else ClassBoosting()
         model, _ = KINDS[kind](spark, training, books, n_lags, params or default)
     return model, training, scoring
 

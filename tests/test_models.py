@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from demandcast import schemas
 from demandcast.config import HistoryConfig
-from demandcast.operators import enrich, features as feat, history as hist, models
+from demandcast.operators import count_classes, enrich, features as feat, history as hist, models
 from demandcast.operators import quality
+from demandcast.operators.count_classes import ClassBoosting
 
 CFG = HistoryConfig(first_month=0, last_month=33)
 
@@ -66,8 +67,7 @@ def test_forest_predicts_seen_labels(planted):
 def test_boosted_classifier_predicts_seen_labels(planted):
     pairs, actual = planted
     training = feat.training_frame(pairs, CFG)
-    params = models.CLASSIFIER.with_(max_iter=2, max_depth=3)
-    model = models.fit(models.classifier_pipeline(feat.feature_names(33), training, params), training)
+    model = count_classes.fit(training, feat.feature_names(33), ClassBoosting(rounds=10, depth=3))
     pred = models.predict(model, feat.scoring_frame(pairs, CFG))
     seen = {r[0] for r in training.select("label").distinct().collect()}
     assert {r[0] for r in pred.select("prediction").distinct().collect()} <= seen
