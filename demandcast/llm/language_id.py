@@ -192,8 +192,12 @@ def fit_on_documents(documents: DataFrame, per_language: int = 1000, max_chars:
     Takes the documents whose ``doc_id`` has the smallest hashes, so that reruns agree.
     """
     usable = documents.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (usable.select("lang", "doc_id").withColumn("place", F.row_number().over(order))
+    # Of a common language, only about twice the wanted number, those of smallest hash, go on to be ranked in one task.
+    sizes = usable.groupBy("lang").agg((2.0 * per_language / F.count(F.lit(1))).alias("share"))
+    hashed = F.xxhash64("doc_id")
+    ranked = (usable.select("lang", "doc_id").join(F.broadcast(sizes), "lang")
+              .where(hashed / F.lit(2.0 ** 64) + 0.5 <= F.col("share")))
+    picked = (ranked.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(hashed, "doc_id")))
               .where(F.col("place") <= per_language).select("lang", "doc_id").distinct())
     rows = (usable.select("lang", "doc_id", "text").join(F.broadcast(picked), ["lang", "doc_id"])
             .groupBy("lang", "doc_id").agg(F.min("text").alias("text")).orderBy("lang", "doc_id").collect())
