@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +14,21 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+# Largest lookup in bytes, as its values take up.
+BROADCAST_BYTE_LIMIT = 100 << 20
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for big tables.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` is within both limits, by one aggregate that counts partially in each partition."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType.typeName() == "string"]
+    size = sum(texts, F.lit(8 * len(df.columns))).cast("long")
+    found = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).first()
+    return found["rows"] <= max_rows and (found["bytes"] or 0) <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it is within the broadcast limits, else unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def translate(df: DataFrame, column: str, dictionary: DataFrame, output: str | None = None,
@@ -58,15 +68,17 @@ def split_hot_join(big: DataFrame, small: DataFrame, keys: list[str], how: str,
 
     A hot key's ``big`` rows get a split number from a hash of ``split_by``;
     its ``small`` row is copied once per split; the join runs on the keys
-    plus the split number.  Other keys use split 0 and one copy, so the
+    plus the split number.  Rows with a NULL key match nothing and are dealt
+    over all tasks.  Other keys use split 0 and one copy, so the
     result equals the plain join, while no task receives more than about
     ``ROWS_PER_SPLIT`` rows of one key.
     """
     hot = F.broadcast(hot)
-    splits = F.col("_splits")
+    splits, place = F.col("_splits"), F.xxhash64(F.col(split_by))
+    no_key = reduce(or_, [F.col(k).isNull() for k in keys])
     spread = (big.join(hot, keys, "left")
-              .withColumn("_split", F.when(splits.isNull(), F.lit(0))
-                          .otherwise(F.pmod(F.xxhash64(F.col(split_by)), splits).cast("int")))
+              .withColumn("_split", F.when(no_key, F.pmod(place, F.lit(1 << 20)).cast("int"))
+                          .when(splits.isNull(), F.lit(0)).otherwise(F.pmod(place, splits).cast("int")))
               .drop("_splits"))
     copies = (small.join(hot, keys, "left")
               .withColumn("_split", F.explode(F.sequence(F.lit(0), F.coalesce(splits, F.lit(1)) - 1)))
@@ -83,7 +95,7 @@ def skew_safe_join(big: DataFrame, small: DataFrame, keys: list[str], how: str,
     taken from ``key_counts`` (or counted on ``big``), are split across
     tasks by :func:`split_hot_join`.
     """
-    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if fits_broadcast(small, max_broadcast_rows):
         return big.join(F.broadcast(small), keys, how)
     if key_counts is None:
         key_counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_column))

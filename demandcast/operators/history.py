@@ -47,6 +47,22 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"))
 
 
+def monthly_prices(lines: DataFrame) -> DataFrame:
+    """Plain mean price of the lines of each (shop, item, month), whatever their quantity, beside the units.
+
+    NULL prices are left out; a group without any other has a NULL mean.
+    """
+    return lines.groupBy(*PAIR_KEYS, "date_block_num").agg(
+        F.avg("item_price").alias("mean_item_price"),
+        F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)).alias("item_cnt_month"))
+
+
+def selling_months(lines: DataFrame) -> DataFrame:
+    """First and last month in which each pair had a line of more than 0 units; NULL if it never had one."""
+    sold = F.when(F.col("item_cnt_day") > 0, F.col("date_block_num"))
+    return lines.groupBy(*PAIR_KEYS).agg(F.min(sold).alias("first_month"), F.max(sold).alias("last_month"))
+
+
 def clip_totals(totals: DataFrame, cfg: HistoryConfig = DEFAULT_HISTORY) -> DataFrame:
     """Monthly totals with ``item_cnt_clipped``, clamped after summing."""
     return totals.select(*PAIR_KEYS, "date_block_num", "item_cnt_month",
@@ -135,6 +151,16 @@ SELECT shop_id, item_id, date_block_num,
   CAST(COUNT(*) AS BIGINT) AS lines
 FROM lines GROUP BY shop_id, item_id, date_block_num"""
 
+MONTHLY_PRICES_SQL = f"""WITH {VALID_LINES_CTE}
+SELECT shop_id, item_id, date_block_num, AVG(item_price) AS mean_item_price,
+  CAST(COALESCE(SUM(item_cnt_day), 0) AS DOUBLE) AS item_cnt_month
+FROM lines GROUP BY shop_id, item_id, date_block_num"""
+
+SELLING_MONTHS_SQL = f"""WITH {VALID_LINES_CTE}
+SELECT shop_id, item_id, MIN(date_block_num) FILTER (item_cnt_day > 0) AS first_month,
+  MAX(date_block_num) FILTER (item_cnt_day > 0) AS last_month
+FROM lines GROUP BY shop_id, item_id"""
+
 CLIPPED_MONTHLY_TOTALS_SQL = f"""WITH {VALID_LINES_CTE},
 totals AS (
   SELECT shop_id, item_id, date_block_num, CAST(COALESCE(SUM(item_cnt_day), 0) AS DOUBLE) AS item_cnt_month

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast import schemas
 from demandcast.config import DEFAULT_HISTORY, HistoryConfig, lag_column, month_column
+from demandcast.operators import dimensions as dims
 from demandcast.operators import encoding, enrich
 from demandcast.operators import features as feat
 from demandcast.operators import forecast as fc
@@ -25,13 +25,14 @@ MONTHS = [month_column(m) for m in DEFAULT_HISTORY.months]
 LAGS = [lag_column(k) for k in range(1, 34)]
 
 
-def checked_tables(spark: SparkSession, folder: str) -> RetailTables:
-    """The retail tables, after failing clearly if a dimension key repeats."""
+def checked_tables(spark: SparkSession, folder: str, with_cities: bool = False) -> RetailTables:
+    """The retail tables, after failing clearly if a dimension key repeats; ``with_cities`` checks city names too."""
     t = read_retail_tables(spark, folder)
     quality.require_unique_keys({"goods": (t.goods, "item_id"),
                                  "item_categories": (t.item_categories, "item_category_id"),
                                  "shops": (t.shops, "shop_id"),
-                                 "category_names": (t.category_names, "key")})
+                                 "category_names": (t.category_names, "key"),
+                                 **({"city_names": (t.city_names, "key")} if with_cities else {})})
     return t
 
 
@@ -47,16 +48,19 @@ def _pair_attributes(t: RetailTables, cfg: HistoryConfig = DEFAULT_HISTORY) -> D
 
 def build_pair_table(spark: SparkSession, t: RetailTables, cfg: HistoryConfig = DEFAULT_HISTORY,
                      vocabulary: DataFrame | None = None, job: str = "pair_table",
-                     books_filter: F.Column | None = None) -> tuple[DataFrame, DataFrame]:
+                     books_filter: F.Column | None = None, translated_cities: bool = False) -> tuple[DataFrame, DataFrame]:
     """Write the pair attributes, the code books and the encoded pair table; return the last two.
 
     The sales lines are read once, into the attribute table; books and codes
     are then computed at pair grain.  Writing cuts the lineage: model
     fitting iterates over stored tables, and a lost executor re-reads files
     instead of re-running the history.  ``books_filter`` restricts the pairs
-    the books are learnt from; all pairs are encoded.
+    the books are learnt from; all pairs are encoded.  With
+    ``translated_cities`` the city codes rank the translated names.
     """
     items, shops = _lookups(t)
+    if translated_cities:
+        shops = dims.translate_city(t.shops, t.city_names).select("shop_id", F.col("city_en").alias("city"))
     run = new_run_dir(spark, job)
     feat.pair_attributes(hist.valid_lines(t.sales, cfg), items, shops, cfg).write.parquet(f"{run}/attributes")
     attrs = spark.read.parquet(f"{run}/attributes")
@@ -139,22 +143,16 @@ def attach_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return fc.attach_predictions(frame, scored.select(*hist.PAIR_KEYS, "item_cnt_month"))
 
 
-def stub_forecast_submission(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw tables to a written CSV submission repeating each pair's last clipped month."""
-    t = checked_tables(spark, folder)
-    answers = fc.answer_requests(t.requests, _stub_forecasts(spark, t, "stub_submission"))
-    out = new_run_dir(spark, "stub_submission") + "/submission"
-    csv.write_submission(answers, out)
-    return csv.read_csv(spark, out, schemas.SUBMISSION).rows
+def stub_forecast_submission(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Raw tables to a CSV submission repeating each pair's last clipped month, written to ``output`` and read back."""
+    return written_answers(spark, answer_requests(spark, folder), output, "stub_submission")
 
 
-def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Stub answers written as headed CSV ``ID,item_cnt_month`` and read back with the declared schema."""
-    t = checked_tables(spark, folder)
-    answers = fc.answer_requests(t.requests, _stub_forecasts(spark, t, "csv_sink"))
-    out = new_run_dir(spark, "csv_sink") + "/submission"
-    csv.write_submission(answers, out)
-    return csv.read_csv(spark, out, schemas.SUBMISSION).rows
+def written_answers(spark: SparkSession, answers: DataFrame, output: str | None, job: str) -> DataFrame:
+    """``answers`` written as a submission to ``output``, by default a new folder of ``job``, and read back."""
+    output = output or new_run_dir(spark, job)
+    csv.write_submission(answers, output)
+    return csv.read_submission(spark, output)
 
 
 def request_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,16 @@ def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return hist.monthly_totals(_lines(spark, folder))
 
 
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean price of each shop and item beside the units sold."""
+    return hist.monthly_prices(_lines(spark, folder))
+
+
+def shop_item_first_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last month in which each shop sold each item."""
+    return hist.selling_months(_lines(spark, folder))
+
+
 def clip_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals beside their values clamped to [0, 20]."""
     return hist.clip_totals(hist.monthly_totals(_lines(spark, folder)))

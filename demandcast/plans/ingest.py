@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from demandcast import schemas
 from demandcast.operators import quality
 from demandcast.sources import csv
+from demandcast.storage import new_version, newest_version
 
 # Tables whose text fields may hold quoted line breaks.
 TEXT_TABLES = {"goods", "item_categories", "shops"}
@@ -25,11 +26,10 @@ REPORT = T.StructType([
 def ingest(spark: SparkSession, inputs: dict[str, str], store: str) -> DataFrame:
     """Read each ``name -> csv path`` with its schema, check keys, store Parquet tables under ``store``.
 
-    ``store`` must be a new folder: each run stores a complete set of tables
-    of its own, so a rerun after a stop replaces the stored tables whole.
-    Each input is parsed once and written once, split by record status:
-    ``store/<table>/status=stored`` holds the table, ``status=rejected`` the
-    raw text of malformed records.  Repeated keys in the dimension and
+    Each run stores a new version of every table, and readers take the newest
+    complete one, so a rerun after a stop replaces the stored tables whole.
+    Each input is written once, split by record status: ``status=stored``
+    holds the table, ``status=rejected`` the raw text of malformed records.  Repeated keys in the dimension and
     request tables stop the job before anything is stored.  Returns one
     report row per table: rows read, rows stored and rows rejected.
     """
@@ -42,8 +42,9 @@ def ingest(spark: SparkSession, inputs: dict[str, str], store: str) -> DataFrame
         fields = [f.name for f in schemas.INPUTS[name].fields]
         split = r.parsed.select(*fields, F.col(csv.CORRUPT_COLUMN).alias("record"),
                                 csv.record_status(r.parsed).alias("status"))
-        split.write.mode("errorifexists").partitionBy("status").parquet(f"{store}/{name}")
-        written = spark.read.parquet(f"{store}/{name}").groupBy("status").count().collect()
+        version = new_version(f"{store}/{name}")
+        split.write.mode("errorifexists").partitionBy("status").parquet(version)
+        written = spark.read.parquet(version).groupBy("status").count().collect()
         counts = {row["status"]: row["count"] for row in written}
         stored, rejected = counts.get("stored", 0), counts.get("rejected", 0)
         report.append((name, stored + rejected, stored, rejected))
@@ -53,4 +54,4 @@ def ingest(spark: SparkSession, inputs: dict[str, str], store: str) -> DataFrame
 def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A table stored by :func:`ingest`, with its declared columns."""
     fields = [f.name for f in schemas.INPUTS[name].fields]
-    return spark.read.parquet(f"{store}/{name}/status=stored").select(*fields)
+    return spark.read.parquet(newest_version(spark, f"{store}/{name}") + "/status=stored").select(*fields)

@@ -19,7 +19,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast import schemas
 from demandcast.config import DEFAULT_HISTORY, HistoryConfig, month_column
 from demandcast.functions.joins import bounded_broadcast
 from demandcast.operators import count_classes
@@ -29,10 +28,10 @@ from demandcast.operators import forecast as fc
 from demandcast.operators import history as hist
 from demandcast.operators import models
 from demandcast.operators.count_classes import ClassBoosting
-from demandcast.plans.features import build_pair_table, checked_tables
+from demandcast.plans.features import build_pair_table, checked_tables, written_answers
 from demandcast.sources import csv
 from demandcast.sources.tables import RetailTables, read_retail_tables
-from demandcast.storage import new_run_dir, work_root
+from demandcast.storage import work_root
 
 
 # Bumped whenever the layout of stored models or the order of training rows changes, so stale ones are never loaded.
@@ -111,9 +110,11 @@ KINDS = {"regressor": _regressor, "classifier": _classifier, "forest": _forest}
 
 
 def _model_and_frames(spark: SparkSession, t: RetailTables, kind: str, cfg: HistoryConfig = DEFAULT_HISTORY,
-                      params: models.BoostingParams | ClassBoosting | None = None):
-    pairs, books = build_pair_table(spark, t, cfg, job=f"{kind}_pairs")
-    training, scoring = feat.training_frame(pairs, cfg), feat.scoring_frame(pairs, cfg)
+                      params: models.BoostingParams | ClassBoosting | None = None, leak_free: bool = False,
+                      translated_cities: bool = False):
+    pairs, books = build_pair_table(spark, t, cfg, job=f"{kind}_pairs", translated_cities=translated_cities)
+    known = pairs.where(F.col("first_month") < cfg.last_month) if leak_free else pairs
+    training, scoring = feat.training_frame(known, cfg), feat.scoring_frame(pairs, cfg)
     n_lags = cfg.last_month - cfg.first_month
     if kind == "forest":
         model, _ = _forest(spark, training, books, n_lags)
@@ -153,23 +154,51 @@ def predict_class(spark: SparkSession, folder: str) -> DataFrame:
     return models.predict(model, scoring)
 
 
-def _forecast_job(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    t = checked_tables(spark, folder)
-    model, _, scoring = _model_and_frames(spark, t, kind)
+def forecast(spark: SparkSession, folder: str, kind: str, output: str | None = None, leak_free: bool = False,
+             translated_cities: bool = False, params: models.BoostingParams | ClassBoosting | None = None) -> DataFrame:
+    """Raw tables to a month-34 submission, written to ``output`` (by default a new folder) and read back.
+
+    ``leak_free`` leaves pairs first seen in the label month out of the fit;
+    ``translated_cities`` ranks cities by their translated names.
+    """
+    t = checked_tables(spark, folder, with_cities=translated_cities)
+    model, _, scoring = _model_and_frames(spark, t, kind, params=params, leak_free=leak_free,
+                                          translated_cities=translated_cities)
     answers = fc.answer_requests(t.requests, models.predict(model, scoring), value="prediction")
-    out = new_run_dir(spark, f"forecast_{kind}") + "/submission"
-    csv.write_submission(answers, out)
-    return csv.read_csv(spark, out, schemas.SUBMISSION).rows
+    return written_answers(spark, answers, output, f"forecast_{kind}")
 
 
-def forecast_regression(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_regression(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Raw tables to a written month-34 submission from the boosted regressor."""
-    return _forecast_job(spark, folder, "regressor")
+    return forecast(spark, folder, "regressor", output)
 
 
-def forecast_classification(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_classification(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Raw tables to a written month-34 submission from the boosted classifier."""
-    return _forecast_job(spark, folder, "classifier")
+    return forecast(spark, folder, "classifier", output)
+
+
+def forecast_leak_free(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """As :func:`forecast_regression`, with a leak-free fit and translated cities."""
+    return forecast(spark, folder, "regressor", output, leak_free=True, translated_cities=True)
+
+
+def _november_actuals(t: RetailTables) -> DataFrame:
+    """``ID, item_cnt_month``: what each request's pair sold in the month after the history, clipped."""
+    month = DEFAULT_HISTORY.last_month + 1
+    sold = hist.clip_totals(hist.monthly_totals(hist.valid_lines(t.november_sales, HistoryConfig(month, month))))
+    return fc.answer_requests(t.requests, sold, value="item_cnt_clipped")
+
+
+def score_submission(spark: SparkSession, folder: str, submission: str) -> DataFrame:
+    """Check the submission written to ``submission`` and score it against November's sales.
+
+    Fails, without a score, if an ID is missing, repeated or unknown, or a value is no finite number.
+    """
+    t = read_retail_tables(spark, folder)
+    answers = csv.read_submission(spark, submission)
+    fc.check_submission(answers, t.requests)
+    return fc.score_answers(answers, _november_actuals(t))
 
 
 def backtest_pairs(spark: SparkSession, t: RetailTables, target_month: int, kind: str = "regressor",
@@ -250,14 +279,14 @@ PUBLISHED_SCORES = {"regressor": 1.02423, "classifier": 1.8625}
 
 
 def published_score_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Published competition scores of the two model settings beside their held-out RMSE here.
+    """Published competition scores of the two model settings beside the error of their forecasts here.
 
-    The competition's month-34 actuals are not part of the data, so the
-    published scores cannot be recomputed; each model is instead scored on
-    held-out month 33 by :func:`backtest`, next to the stub and zero forecasts.
+    The forecasts of both are scored on the request list against November's
+    sales, which no fit sees.  The competition's own data differs, so the
+    published scores are for orientation.
     """
-    t = read_retail_tables(spark, folder)
-    rows = [backtest(spark, t, DEFAULT_HISTORY.last_month, kind).select(
-        F.lit(kind).alias("model"), F.lit(score).alias("published_score"), "*")
+    actuals = _november_actuals(read_retail_tables(spark, folder))
+    rows = [fc.score_answers(forecast(spark, folder, kind), actuals).select(
+        F.lit(kind).alias("model"), F.lit(score).alias("published_score"), "requests", "rmse", "rmse_zero")
         for kind, score in PUBLISHED_SCORES.items()]
     return rows[0].unionByName(rows[1])

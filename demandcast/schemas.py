@@ -56,6 +56,7 @@ SUBMISSION = T.StructType([
 # Table name -> declared schema, for the tables a forecast job reads.
 INPUTS = {
     "sales_train": SALES,
+    "november_sales": SALES,
     "goods": GOODS,
     "item_categories": ITEM_CATEGORIES,
     "shops": SHOPS,

@@ -29,6 +29,10 @@ class RetailTables:
     def sales(self) -> DataFrame:
         return self._read("sales_train")
 
+    @cached_property
+    def november_sales(self) -> DataFrame:
+        return self._read("november_sales")
+
     @cached_property
     def goods(self) -> DataFrame:
         return self._read("goods")

@@ -8,6 +8,7 @@ which is then also registered as its checkpoint directory.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,3 +31,22 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, under the work root."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def new_version(folder: str) -> str:
+    """Where a job writes its next complete output under ``folder``, which the caller names.
+
+    A rerun thus never appends to an earlier output or deletes it; readers
+    take the newest complete one.
+    """
+    return f"{folder.rstrip('/')}/version={time.time_ns()}"
+
+
+def newest_version(spark: SparkSession, folder: str) -> str:
+    """The newest output under ``folder`` that was written to its end."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/version=*/_SUCCESS")
+    done = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if not done:
+        raise FileNotFoundError(f"no complete output under {folder}")
+    return max(status.getPath().getParent().toString() for status in done)

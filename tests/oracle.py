@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["sales_train", "goods", "item_categories", "shops", "forecast_requests",
+TABLES = ["sales_train", "november_sales", "goods", "item_categories", "shops", "forecast_requests",
           "category_names", "city_names", "subcategory_names"]
 
 

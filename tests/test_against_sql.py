@@ -18,6 +18,8 @@ CASES = [
     (dimensions.join_item_categories, dimensions.JOIN_ITEM_CATEGORIES_SQL),
     (dimensions.prepare_items, dimensions.PREPARE_ITEMS_SQL),
     (history.monthly_totals, hist_sql.MONTHLY_TOTALS_SQL),
+    (history.price_history, hist_sql.MONTHLY_PRICES_SQL),
+    (history.shop_item_first_sale, hist_sql.SELLING_MONTHS_SQL),
     (history.clip_counts, hist_sql.CLIPPED_MONTHLY_TOTALS_SQL),
     (history.monthly_pivot, hist_sql.MONTHLY_PIVOT_SQL),
     (history.monthly_counts_clipped, hist_sql.CLIPPED_MONTHLY_PIVOT_SQL),
@@ -38,7 +40,6 @@ CASES = [
     (features.answer_requests, features.ANSWER_REQUESTS_SQL),
     (features.attach_predictions, features.ATTACH_PREDICTIONS_SQL),
     (features.stub_forecast_submission, features.ANSWER_REQUESTS_SQL),
-    (features.csv_sink, features.ANSWER_REQUESTS_SQL),
     (features.request_coverage, features.REQUEST_COVERAGE_SQL),
     (features.forecast_rmse, features.FORECAST_RMSE_SQL),
     (quality.dimension_key_check, quality.DIMENSION_KEY_CHECK_SQL),
@@ -60,6 +61,8 @@ def test_job_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", [
     (history.monthly_pivot, hist_sql.MONTHLY_PIVOT_SQL),
     (history.sales_with_history, history.SALES_WITH_HISTORY_SQL),
+    (history.price_history, hist_sql.MONTHLY_PRICES_SQL),
+    (history.shop_item_first_sale, hist_sql.SELLING_MONTHS_SQL),
     (quality.sales_quarantine, quality.SALES_QUARANTINE_SQL),
     (quality.dimension_key_check, quality.DIMENSION_KEY_CHECK_SQL),
     (rollups.monthly_totals_by_category, rollups.MONTHLY_TOTALS_BY_CATEGORY_SQL),

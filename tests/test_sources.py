@@ -18,8 +18,7 @@ def test_goods_round_trip(spark):
     csv.write_csv(df, path)
     read = csv.read_csv(spark, path, schemas.GOODS, multiline=True, persist=True)
     got = sorted(tuple(r) for r in read.rows.collect())
-    # An empty name cannot be told from a missing one in CSV: both read as NULL.
-    assert got == sorted(rows[:5] + [(6, None, 5)])
+    assert got == sorted(rows)
     assert read.rejected.count() == 0
 
 
@@ -65,6 +64,19 @@ def test_ingest_splits_rejected_records(spark):
     assert [tuple(r) for r in report] == [("forecast_requests", 3, 2, 1)]
     assert sorted(tuple(r) for r in stored_table(spark, f"{folder}/store", "forecast_requests").collect()) \
         == [(1, 2, 3), (2, 5, 6)]
+    with open(f"{folder}/requests/part.csv", "w", encoding="utf-8") as f:
+        f.write("ID,shop_id,item_id\n7,8,9\n")
+    ingest(spark, {"forecast_requests": f"{folder}/requests"}, f"{folder}/store")
+    assert [tuple(r) for r in stored_table(spark, f"{folder}/store", "forecast_requests").collect()] == [(7, 8, 9)]
+
+
+def test_rerun_replaces_a_submission(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    for answers in ([(1, 0.5), (2, 1.0), (3, 2.0)], [(2, 4.0)]):
+        csv.write_submission(spark.createDataFrame(answers, schemas.SUBMISSION), folder)
+    # A run that stopped before its end leaves no mark of success.
+    os.makedirs(f"{folder}/version=9999999999999999999")
+    assert [tuple(r) for r in csv.read_submission(spark, folder).collect()] == [(2, 4.0)]
 
 
 def test_written_submission_can_be_counted(spark, sf001):
