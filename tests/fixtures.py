@@ -12,13 +12,13 @@ from demandcast.config import HistoryConfig
 
 FOUR_MONTHS = HistoryConfig(first_month=0, last_month=3)
 
-CATEGORIES = [(0, "Игры - PS4"), (1, "Игры PC - Цифра"), (2, "Кино - Blu-Ray"), (3, "Доставка товара"),
-              (4, "Новинки - Прочие")]
+CATEGORIES = [(0, "Посуда - Чашки"), (1, "Посуда XL - Котлы"), (2, "Ковры - Wool-Mix"), (3, "Монтаж полок"),
+              (4, "Разное - Остатки")]
 # Item 15 has an unknown category, so it is dropped from the item lookup.
-GOODS = [(10, 'Game "A", deluxe', 0), (11, "B", 1), (12, "C", 2), (13, "D", 3), (14, "E", 4), (15, "F", 99)]
+GOODS = [(10, 'Cup "A", large', 0), (11, "B", 1), (12, "C", 2), (13, "D", 3), (14, "E", 4), (15, "F", 99)]
 # Shop 4 has no sales, so its city gets no code.
 SHOPS = [(0, "!Якутск Центр"), (1, "Якутск ТЦ"), (2, "СПб ТК"), (3, "Самара ТЦ"), (4, "Москва ТЦ")]
-CATEGORY_NAMES = [("Игры", "games"), ("Игры PC", "pc_games"), ("Кино", "cinema"), ("Доставка товара", "delivery")]
+CATEGORY_NAMES = [("Посуда", "tableware"), ("Посуда XL", "tableware_xl"), ("Ковры", "carpets"), ("Монтаж полок", "fitting")]
 
 # (line_id, date, month, shop, item, price, quantity); line_id gives file order.
 _SALES = [

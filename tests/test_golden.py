@@ -31,8 +31,8 @@ def test_code_books_follow_code_point_order(spark):
     _, (_, books) = _pairs(spark)
     got = {(r["attribute"], r["value"]): r["code"] for r in books.collect()}
     assert got == {
-        ("big_category", "cinema"): 0, ("big_category", "delivery"): 1, ("big_category", "games"): 2,
-        ("big_category", "pc_games"): 3, ("big_category", "Новинки"): 4,
+        ("big_category", "carpets"): 0, ("big_category", "fitting"): 1, ("big_category", "tableware"): 2,
+        ("big_category", "tableware_xl"): 3, ("big_category", "Разное"): 4,
         ("city", "СПб"): 0, ("city", "Самара"): 1, ("city", "Якутск"): 2,
     }
 
