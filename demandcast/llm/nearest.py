@@ -3,9 +3,11 @@
 A sample of the vectors is clustered into lists of about equal size.  Each
 vector goes to the list of its nearest centroid, and to others that are nearly
 as near, so that neighbours across a border are still found together.  A graph
-between the centroids finds the nearest ones without comparing all.  A query
-reads those lists whose centroids are not much farther than the nearest one,
-and compares itself with all vectors there, in double precision.
+between the centroids finds these few without comparing all.  A query reads the
+lists of its nearest centroids and compares itself with all vectors there, in
+double precision.  How many lists that takes depends on the number of vectors
+and on how they lie, so it is measured: a sample of the queries is compared
+with every vector, and enough lists are read to find their true neighbours.
 
 Equal vectors are indexed once, with as many of their smallest ids as an
 answer can hold, which changes no answer.
@@ -30,11 +32,13 @@ MAX_LISTS = 8_192
 
 GRAPH_LINKS = 16
 BEAM = 48
-# Lists whose centroid lies within so many times the nearest one's distance: for storing and for searching.
+# A vector is stored in lists whose centroid lies within so many times the nearest one's distance.
 STORE_RATIO, STORE_LISTS = 1.05, 4
-SEARCH_RATIO, SEARCH_LISTS = 1.35, 40
-# Vectors of one list that are compared in one task; longer lists are cut into pieces.
-PIECE_SIZE = 5_000
+# The fewest lists a query reads, and the share of true neighbours that the lists read must hold for a sample of queries.
+SEARCH_LISTS = 40
+RECALL, RECALL_QUERIES = 0.95, 400
+# Lists are compared in about so many pieces, or in more where one would hold over ``PIECE_SIZE`` vectors.
+PIECES, PIECE_SIZE = 64, 50_000
 
 
 @dataclass(frozen=True)
@@ -118,38 +122,117 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _in_lists(vectors: DataFrame, graph, ratio: float, most: int) -> DataFrame:
-    """``key, vector, list``: each vector once for every list it belongs to."""
+def _in_lists(vectors: DataFrame, graph) -> DataFrame:
+    """``key, vector, list``: each vector once for every list it is stored in."""
     def assign(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                found = graph.value.nearest(_unit(_matrix(part["vector"])).astype(np.float32), ratio, most)
+                found = graph.value.nearest(_unit(_matrix(part["vector"])).astype(np.float32), STORE_RATIO, STORE_LISTS)
                 rows = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
                 yield pa.RecordBatch.from_arrays([part["key"].take(rows), part["vector"].take(rows),
                                                   pa.array(np.concatenate(found).astype(np.int32))], ["key", "vector", "list"])
     return vectors.select("key", "vector").mapInArrow(assign, "key long, vector array<double>, list int")
 
 
+def _true_neighbours(distinct: DataFrame, keys: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    """``query, key``: the ``k`` nearest other vectors of a few queries, each compared with every vector."""
+    shared = distinct.sparkSession.sparkContext.broadcast((keys, queries))
+
+    def closest(batches):
+        own_keys, own = shared.value
+        found, cosines = np.zeros((len(own), 0), np.int64), np.zeros((len(own), 0), np.float32)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
+                others = np.broadcast_to(part["key"].to_numpy(), (len(own), part.num_rows))
+                new = own @ _unit(_matrix(part["vector"])).astype(np.float32).T
+                new[others == own_keys[:, None]] = -np.inf
+                found, cosines = np.hstack([found, others]), np.hstack([cosines, new])
+                best = np.argpartition(-cosines, min(k, cosines.shape[1]) - 1, axis=1)[:, :k]
+                found, cosines = np.take_along_axis(found, best, 1), np.take_along_axis(cosines, best, 1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own_keys, found.shape[1])), pa.array(found.ravel()),
+                                          pa.array(cosines.ravel())], ["query", "key", "cosine"])
+    near = Window.partitionBy("query").orderBy(F.desc("cosine"), "key")
+    return distinct.select("key", "vector").mapInArrow(closest, "query long, key long, cosine float") \
+        .where(F.col("cosine") > float("-inf")) \
+        .withColumn("place", F.row_number().over(near)).where(F.col("place") <= k).select("query", "key")
+
+
+def lists_to_read(distinct: DataFrame, stored: DataFrame, centroids: np.ndarray, k: int) -> int:
+    """How many of its nearest lists a query reads, so that a sample of queries finds ``RECALL`` of its neighbours."""
+    sample = distinct.where("is_query").select("key", "vector").orderBy("key").limit(RECALL_QUERIES).toArrow()
+    if len(centroids) <= SEARCH_LISTS or not len(sample):
+        return min(SEARCH_LISTS, len(centroids))
+    keys, queries = sample["key"].to_numpy(), _unit(_matrix(sample["vector"])).astype(np.float32)
+    held = stored.select("key", "list").join(F.broadcast(_true_neighbours(distinct, keys, queries, k)), "key").toPandas()
+    places = np.argsort(np.argsort(-(queries @ centroids.T), axis=1), axis=1)
+    held["place"] = places[np.searchsorted(keys, held["query"]), held["list"]]
+    first = np.sort(held.groupby(["query", "key"])["place"].min())
+    needed = first[int(np.ceil(RECALL * len(first))) - 1] + 1 if len(first) else 0
+    return int(max(needed, SEARCH_LISTS))
+
+
+def _asked(queries: DataFrame, centroids, most: int, first_piece: np.ndarray, pieces: np.ndarray) -> DataFrame:
+    """``key, vector, piece, lists``: each query once for every piece that holds some of its ``most`` nearest lists."""
+    def ask(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 250):
+                part = batch.slice(at, 250)
+                cosines = _unit(_matrix(part["vector"])).astype(np.float32) @ centroids.value.centroids.T
+                lists = np.argpartition(-cosines, most - 1, axis=1)[:, :most].ravel()
+                times = pieces[lists]
+                rows = np.repeat(np.repeat(np.arange(part.num_rows), most), times)
+                within = np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)
+                lists = np.repeat(lists, times)
+                piece = first_piece[lists] + within
+                order = np.lexsort((piece, rows))
+                rows, piece, lists = rows[order], piece[order], lists[order]
+                starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(piece, prepend=-1))
+                taken = pa.array(rows[starts])
+                read = pa.ListArray.from_arrays(pa.array(np.append(starts, len(rows)).astype(np.int32)),
+                                                pa.array(lists.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part["key"].take(taken), part["vector"].take(taken),
+                                                  pa.array(piece[starts].astype(np.int32)), read],
+                                                 ["key", "vector", "piece", "lists"])
+    return queries.select("key", "vector").mapInArrow(ask, "key long, vector array<double>, piece int, lists array<int>")
+
+
 def _compare(k: int):
-    """The ``k`` nearest vectors of each query in one piece of a list."""
+    """The ``k`` nearest vectors of each query in those lists of one piece that it reads."""
     def compare(queries: pa.Table, stored: pa.Table) -> pa.Table:
         none = pa.table({"query": pa.array([], pa.int64()), "key": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         if not len(queries) or not len(stored):
             return none
+        stored = stored.sort_by([("list", "ascending"), ("key", "ascending")])
         keys, vectors = stored["key"].to_numpy(), _unit(_matrix(stored["vector"]))
-        order = np.argsort(keys)
-        keys, vectors = keys[order], vectors[order]
+        distinct, same = np.unique(keys, return_inverse=True)
+        lists, starts = np.unique(stored["list"].to_numpy(), return_index=True)
+        # A few more than wanted, as the exact scores below may order near ties differently.
+        most = k + 8
         found = [none]
-        for at in range(0, len(queries), 500):
-            part = queries.slice(at, 500)
-            own = _unit(_matrix(part["vector"]))
-            cosines = own @ vectors.T
-            # A few more than wanted, as the exact scores below may order near ties differently.
-            best = np.argpartition(-cosines, min(k + 8, len(keys)) - 1, axis=1)[:, :k + 8]
-            exact = np.einsum("nd,nkd->nk", own, vectors[best])
-            found.append(pa.table({"query": np.repeat(part["key"].to_numpy(), best.shape[1]),
-                                   "key": keys[best].ravel(), "score": exact.ravel()}))
+        for begin in range(0, len(queries), 500):
+            part = queries.slice(begin, 500).combine_chunks()
+            own, read = _unit(_matrix(part["vector"])), part["lists"].combine_chunks()
+            readers = np.repeat(np.arange(len(part)), read.value_lengths().to_numpy())
+            read = read.flatten().to_numpy()
+            rows, places, cosines = [], [], []
+            for name, start, end in zip(lists, starts, np.append(starts[1:], len(keys))):
+                reader = readers[read == name]
+                near = own[reader] @ vectors[start:end].T
+                best = np.argpartition(-near, min(most, end - start) - 1, axis=1)[:, :most]
+                rows.append(np.repeat(reader, best.shape[1]))
+                places.append(start + best.ravel())
+                cosines.append(np.take_along_axis(near, best, 1).ravel())
+            rows, places, cosines = map(np.concatenate, (rows, places, cosines))
+            # A vector in several lists counts once.
+            once = np.unique(rows * len(distinct) + same[places], return_index=True)[1]
+            once = once[np.lexsort((-cosines[once], rows[once]))]
+            rows, places = rows[once], places[once]
+            kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < most
+            rows, places = rows[kept], places[kept]
+            found.append(pa.table({"query": part["key"].to_numpy()[rows], "key": keys[places],
+                                   "score": np.einsum("nd,nd->n", own[rows], vectors[places])}))
         return pa.concat_tables(found)
     return compare
 
@@ -177,14 +260,21 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     lists = int(np.clip(distinct.count() // LIST_SIZE, 1, min(MAX_LISTS, len(sample))))
     graph = spark.sparkContext.broadcast(cluster(_unit(_matrix(sample["vector"])).astype(np.float32), lists))
 
-    _in_lists(distinct, graph, STORE_RATIO, STORE_LISTS).write.parquet(f"{folder}/lists")
+    _in_lists(distinct, graph).write.parquet(f"{folder}/lists")
     stored = spark.read.parquet(f"{folder}/lists")
-    pieces = stored.groupBy("list").agg(F.ceil(F.count("*") / PIECE_SIZE).cast("int").alias("pieces"))
-    stored = stored.join(F.broadcast(pieces), "list") \
-        .select("list", F.pmod(F.xxhash64("key"), F.col("pieces")).cast("int").alias("piece"), "key", "vector")
-    asked = _in_lists(distinct.where("is_query"), graph, SEARCH_RATIO, SEARCH_LISTS).join(F.broadcast(pieces), "list") \
-        .select("list", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "key", "vector")
-    pairs = asked.groupBy("list", "piece").cogroup(stored.groupBy("list", "piece")) \
+    sizes = np.zeros(lists, np.int64)
+    for row in stored.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    piece_size = int(np.clip(sizes.sum() // PIECES, LIST_SIZE, PIECE_SIZE))
+    # Short lists share a piece; one longer than a piece is dealt over several.
+    first_piece, pieces = (np.cumsum(sizes) - sizes) // piece_size, -(-sizes // piece_size)
+    most = lists_to_read(distinct, stored, graph.value.centroids, k)
+    asked = _asked(distinct.where("is_query"), graph, most, first_piece, pieces)
+    of_list = spark.createDataFrame([(i, int(f), int(p)) for i, (f, p) in enumerate(zip(first_piece, pieces)) if p],
+                                    "list int, first int, pieces int")
+    piece = F.col("first") + F.pmod(F.xxhash64("key"), F.col("pieces")).cast("int")
+    stored = stored.join(F.broadcast(of_list), "list").select("list", piece.alias("piece"), "key", "vector")
+    pairs = asked.groupBy("piece").cogroup(stored.groupBy("piece")) \
         .applyInArrow(_compare(k + 1), "query long, key long, score double")
     # A vector in several lists is found several times, with the same score.
     best = pairs.groupBy("query", "key").agg(F.max("score").alias("score"))

@@ -3,6 +3,8 @@
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,3 +207,19 @@ def test_recall_on_stored_embeddings(spark, sf01):
         hits += len(best & set(found.loc[found["query_id"] == ids[at], "vec_id"]))
         wanted += 5
     assert hits / wanted >= 0.9
+
+
+def test_recall_holds_on_hundreds_of_lists(spark, random, tmp_path):
+    # Made-up vectors without clusters, the hardest to find neighbours among.
+    vectors = random.normal(size=(100_000, 64)).astype(np.float32)
+    assert len(vectors) // nearest.LIST_SIZE == 400
+    column = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), 64).cast(pa.list_(pa.float32()))
+    pq.write_table(pa.table({"vec_id": np.arange(len(vectors)), "embedding": column}), tmp_path / "embeddings.parquet")
+    found = nearest.search(table(spark, str(tmp_path), "embeddings"), F.col("vec_id") % 250 == 7).toPandas()
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries, hits = np.arange(7, len(vectors), 250), 0
+    for query in queries:
+        cosines = vectors @ vectors[query]
+        cosines[query] = -2
+        hits += len(set(np.argpartition(-cosines, 5)[:5]) & set(found.loc[found["query_id"] == query, "vec_id"]))
+    assert hits / (5 * len(queries)) >= 0.9
