@@ -9,11 +9,15 @@ with the forms that were, and so shares their vectors.
 Labels mark whole documents, of which often only a few words are toxic.  So
 a document is as toxic as its worst window, and training goes on with those
 windows of the toxic documents that look worst to the model so far.
+
+The more windows a clean document has, the worse its worst one is by chance.
+So where toxic begins depends on a document's length.  It is set from the
+scores of all labelled documents, not only of the few that are trained on.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,8 +41,15 @@ DECAY = 1e-6
 CLEAN_WEIGHT = 5
 # Step size of the training.
 RATE = 0.1
+# Each length from which another limit holds has so many clean and toxic texts to set it from.
+CLEAN_PER_LIMIT, TOXIC_PER_LIMIT = 300, 30
+# Steps in a logit by which texts are counted.
+LOGIT_STEPS = 100
 SCORE = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
 
+MEASURED = T.StructType([T.StructField("counts", T.BooleanType()), T.StructField("doublings", T.IntegerType()),
+                         T.StructField("step", T.IntegerType())])
+
 # Odd multipliers that hash the letters of an n-gram, nearest first, and one start value per length.
 _RANDOM = np.random.default_rng(20130131)
 _MULTIPLIERS = _RANDOM.integers(1, 2**63, max(NGRAMS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -47,12 +58,16 @@ _STARTS = _RANDOM.integers(1, 2**63, max(NGRAMS) + 1, dtype=np.uint64)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights``: each bucket's vector times the softmax weights of toxic less those of clean."""
+    """``weights``: each bucket's vector times the softmax weights of toxic less those of clean.
+
+    A text is toxic from the last of ``limits`` on whose entry in ``doublings`` its length has reached.
+    """
 
     weights: np.ndarray
     bias: float
     slope: float
-    offset: float
+    limits: np.ndarray
+    doublings: np.ndarray
 
 
 def _words_and_ngrams(symbols: np.ndarray):
@@ -104,6 +119,29 @@ def worst_windows(model: ToxicityModel, texts: list[str]) -> np.ndarray:
     return segment(np.maximum, by_window, first_window) + model.bias
 
 
+def _doublings(texts: list[str]) -> np.ndarray:
+    """How often one character doubles within each text's length."""
+    return np.array([max(len(text), 1).bit_length() - 1 for text in texts], np.int32)
+
+
+def _limit(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The logit that parts most toxic texts from the clean ones, given how many of each have each logit, lowest first."""
+    if len(logits) < 2:
+        return float(logits[0])
+    clean, toxic = clean / clean.sum(), toxic / toxic.sum()
+    # Misspellings never seen score below those learnt from, so across a gap the limit stays near the clean texts.
+    levels = logits[:-1] + np.diff(logits) / 4
+    gain = (1 - np.cumsum(toxic)[:-1]) - CLEAN_WEIGHT * (1 - np.cumsum(clean)[:-1])
+    near = gain >= gain.max() - 0.01
+    share = np.cumsum((clean + toxic)[:-1][near])
+    return float(levels[near][np.searchsorted(share, 0.9 * share[-1])])
+
+
+def _learnt(toxic: np.ndarray) -> np.ndarray:
+    """Which texts are trained on: of each class, every fourth is kept from it."""
+    return np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % 4 != 0
+
+
 def _adam(parameters: list[np.ndarray], rate: float):
     """A step function that moves the parameters against their gradients."""
     state = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
@@ -184,7 +222,7 @@ def fit(examples: list[tuple[str, int]], steps: int = 15, rounds: int = 2, seed:
     examples = [(text, label) for text, label in examples if any(map(str.isalpha, text))]
     truth = np.array([label for _, label in examples], bool)
     if len(set(truth)) < 2:
-        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 1.0, -3.0)
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 1.0, np.array([2.0]), np.array([0]))
     texts = [text for text, _ in examples]
     symbols, text_starts = letters(texts)
     word_starts = np.flatnonzero((symbols[1:] != 0) & (symbols[:-1] == 0)) + 1
@@ -192,8 +230,7 @@ def fit(examples: list[tuple[str, int]], steps: int = 15, rounds: int = 2, seed:
     spelled = symbols[word_starts[0]:].astype("<u2").tobytes().decode("utf-16-le", "surrogatepass").split("\0")
     text_of = np.repeat(np.arange(len(truth)), np.diff(first_window))
     random = np.random.default_rng(seed)
-    # Of each class, every fourth text is kept from training.
-    learnt = np.where(truth, np.cumsum(truth), np.cumsum(~truth)) % 4 != 0
+    learnt = _learnt(truth)
     vectors = random.normal(0, 0.01, (DIMENSIONS, 1 << BUCKET_BITS)).astype(np.float32)
     vectors[0] = _first_weights(texts, truth, learnt)
     softmax, bias = np.zeros((2, DIMENSIONS), np.float32), np.zeros(2, np.float32)
@@ -209,18 +246,12 @@ def fit(examples: list[tuple[str, int]], steps: int = 15, rounds: int = 2, seed:
             _train([spelled[window_starts[i]:window_starts[i + 1]] for i in chosen], truth[text_of[chosen]],
                    vectors, softmax, bias, steps)
     # Texts not trained on tell where toxic begins: the most toxic ones caught for few clean ones.
-    clean, bad = np.sort(worst[~learnt & ~truth]), np.sort(worst[~learnt & truth])
-    if not len(clean) or not len(bad):
-        clean, bad = np.sort(worst[~truth]), np.sort(worst[truth])
-    levels = np.sort(np.concatenate([clean, bad]))
-    # Misspellings never seen score below those learnt from, so across a gap the limit stays near the clean texts.
-    levels = levels[:-1] + (levels[1:] - levels[:-1]) / 4
-    gain = (1 - np.searchsorted(bad, levels) / len(bad)) - CLEAN_WEIGHT * (1 - np.searchsorted(clean, levels) / len(clean))
-    level = np.quantile(levels[gain >= gain.max() - 0.01], 0.9)
-    slope = 3 / max(np.median(bad) - level, 0.1)
+    told = ~learnt if len(set(truth[~learnt])) == 2 else np.ones(len(truth), bool)
     bias = float(bias[1] - bias[0])
-    return ToxicityModel((softmax[1] - softmax[0]) @ vectors, bias, float(slope),
-                         float(np.log(TOXIC_FROM / (1 - TOXIC_FROM)) - slope * (level + bias)))
+    logits, at = np.unique(worst[told] + bias, return_inverse=True)
+    limit = _limit(logits, *(np.bincount(at[truth[told] == label], minlength=len(logits)) for label in (False, True)))
+    slope = 3 / max(np.median(worst[told & truth]) + bias - limit, 0.1)
+    return ToxicityModel((softmax[1] - softmax[0]) @ vectors, bias, float(slope), np.array([limit]), np.array([0]))
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
@@ -232,16 +263,67 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
 
     def score(texts: list[str]) -> list[np.ndarray]:
         m = shared.value
-        chance = 1 / (1 + np.exp(-np.clip(m.slope * worst_windows(m, texts) + m.offset, -50, 50)))
+        limit = m.limits[np.searchsorted(m.doublings, _doublings(texts), "right") - 1]
+        above = m.slope * (worst_windows(m, texts) - limit) + np.log(TOXIC_FROM / (1 - TOXIC_FROM))
+        chance = 1 / (1 + np.exp(-np.clip(above, -50, 50)))
         return [chance.astype(np.float64), (chance >= TOXIC_FROM).astype(np.int32)]
 
     return per_text(score, SCORE)(text)
 
 
+def _count_logits(documents: DataFrame, labels: DataFrame, model: ToxicityModel, learnt: list[str]) -> np.ndarray:
+    """Rows of ``doublings, step, clean, toxic``: how many labelled texts, but for those ``learnt``, score so at that length."""
+    shared = documents.sparkSession.sparkContext.broadcast((model, frozenset(learnt)))
+
+    def measure(texts: list[str]) -> list[np.ndarray]:
+        m, known = shared.value
+        # Rounded up, so that a limit above a step is above all texts counted there.
+        steps = np.ceil(worst_windows(m, texts) * LOGIT_STEPS).astype(np.int32)
+        return [np.array([text not in known and any(map(str.isalpha, text)) for text in texts], bool), _doublings(texts), steps]
+
+    # Scored before the join, so that no text is shuffled.
+    scored = documents.select("doc_id", per_text(measure, MEASURED)(F.col("text")).alias("m")).select("doc_id", "m.*").where("counts")
+    truth = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    rows = scored.join(truth, "doc_id").groupBy("doublings", "step") \
+        .agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).collect()
+    return np.array(sorted(map(tuple, rows)), np.int64).reshape(-1, 4)
+
+
+def _limits_by_length(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The limits, and the doublings of length from which each holds; none if a class has no text."""
+    enough = np.array([CLEAN_PER_LIMIT, TOXIC_PER_LIMIT])
+    starts, held = [0], np.zeros(2, np.int64)
+    for doublings in np.unique(counts[:, 0]):
+        # A new limit begins once the texts before it and those from it on are both enough.
+        if (held >= enough).all() and (counts[counts[:, 0] >= doublings, 2:].sum(0) >= enough).all():
+            starts.append(int(doublings))
+            held = np.zeros(2, np.int64)
+        held = held + counts[counts[:, 0] == doublings, 2:].sum(0)
+    limits = []
+    for start, end in zip(starts, [*starts[1:], np.inf]):
+        part = counts[(counts[:, 0] >= start) & (counts[:, 0] < end)]
+        if not part[:, 2:].sum(0).all():
+            return np.array([]), np.array([])
+        steps, at = np.unique(part[:, 1], return_inverse=True)
+        limits.append(_limit(steps / LOGIT_STEPS, *(np.bincount(at, part[:, column]) for column in (2, 3))))
+    return np.array(limits), np.array(starts)
+
+
 def fit_on_labels(documents: DataFrame, labels: DataFrame, per_class: int = 900,
                   max_chars: int = 10_000) -> ToxicityModel:
-    """Fit on at most ``per_class`` toxic and as many clean documents of up to ``max_chars`` characters."""
-    return fit(labelled_texts(documents, labels, "toxic", per_class, max_chars))
+    """Train on at most ``per_class`` toxic and as many clean documents of up to ``max_chars`` characters.
+
+    All other labelled documents, of any length, tell where toxic begins.
+    """
+    examples = [(text, label) for text, label in labelled_texts(documents, labels, "toxic", per_class, max_chars)
+                if any(map(str.isalpha, text))]
+    model = fit(examples)
+    if len({label for _, label in examples}) < 2:
+        return model
+    learnt = _learnt(np.array([label for _, label in examples], bool))
+    limits, doublings = _limits_by_length(
+        _count_logits(documents, labels, model, [text for (text, _), own in zip(examples, learnt) if own]))
+    return replace(model, limits=limits, doublings=doublings) if len(limits) else model
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

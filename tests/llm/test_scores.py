@@ -50,6 +50,25 @@ def test_toxicity_finds_misspellings_never_seen(spark, random, plain_words):
     assert odd[0]["score"] == odd[1]["score"] == odd[2]["score"] and odd[0]["predicted"] == 0
 
 
+def test_long_clean_texts_are_not_taken_for_toxic(spark, random, plain_words):
+    # Made-up insults, and a rare harmless word that looks a little like them: hardly a short text holds it, most long ones do.
+    def text(toxic, size):
+        words = random.choice(plain_words, size).astype(object)
+        words[random.random(size) < 0.001] = "zwaxel"
+        if toxic:
+            words[random.integers(0, size, 2)] = "zwaxor" + random.choice(["a", "en", "ish"])
+        return " ".join(words)
+    rows = [(i, text(i % 2, 40), i % 2, False) for i in range(1000)]
+    rows += [(i, text(i % 4 == 0, 4000), int(i % 4 == 0), True) for i in range(1000, 1600)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int, long boolean").repartition(8).cache()
+    assert documents.where("long").agg(F.min(F.length("text"))).first()[0] > 10_000
+    model = toxicity.fit_on_labels(documents, documents.where("doc_id % 3 > 0").select("doc_id", "toxic"))
+    found = documents.where("doc_id % 3 = 0").select("toxic", "long", toxicity.toxicity(spark, model, F.col("text"))["predicted"].alias("p")).toPandas()
+    share = found.groupby(["long", "toxic"])["p"].mean()
+    assert share[True, 0] < 0.05 and share[False, 0] < 0.05
+    assert share[True, 1] > 0.9 and share[False, 1] > 0.9
+
+
 @pytest.mark.parametrize("examples", [[], [("a b", 0)], [("a b", 1), ("c", 1)], [("", 0), ("a", 1)], [("a", 0), ("a", 1)]])
 def test_toxicity_without_much_to_learn_from(examples):
     model = toxicity.fit(examples)
