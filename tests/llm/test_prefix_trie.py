@@ -37,9 +37,9 @@ def test_tree_of_random_conversations(spark):
     says = ["hi", "", None, "ünïcode", "long " * 5000, "ok"]
     turns = [(c, t, ["user", "assistant", None][t % 3], says[min(random.integers(0, 9), 5)])
              for c in range(400) for t in range(random.integers(1, 7))]
-    # A third of all conversations are the same, and one is much longer than the others.
+    # A third of all conversations are the same; a few are much longer, of which two are equal and one parts late.
     turns += [(1000 + c, t, "user", "again") for c in range(200) for t in range(3)]
-    turns += [(3000, t, "user", "on and on") for t in range(25)]
+    turns += [(c, t, "user", "on and on" if c < 3003 or t < 31 else f"{c}") for c in range(3000, 3005) for t in range(50 - c % 3 // 2)]
     found = prefix_tree(spark, spark.createDataFrame(turns, TURNS).repartition(7))
     assert sorted(map(tuple, found.collect()), key=str) == sorted(plain_tree(turns), key=str)
 
