@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast import schemas
 from demandcast.operators import quality
 from demandcast.sources import csv
-from demandcast.storage import new_version, newest_version
+from demandcast.storage import publish, require_complete, staging_dir
 
 # Tables whose text fields may hold quoted line breaks.
 TEXT_TABLES = {"goods", "item_categories", "shops"}
@@ -26,32 +25,25 @@ REPORT = T.StructType([
 def ingest(spark: SparkSession, inputs: dict[str, str], store: str) -> DataFrame:
     """Read each ``name -> csv path`` with its schema, check keys, store Parquet tables under ``store``.
 
-    Each run stores a new version of every table, and readers take the newest
-    complete one, so a rerun after a stop replaces the stored tables whole.
-    Each input is written once, split by record status: ``status=stored``
-    holds the table, ``status=rejected`` the raw text of malformed records.  Repeated keys in the dimension and
-    request tables stop the job before anything is stored.  Returns one
-    report row per table: rows read, rows stored and rows rejected.
+    ``store/<name>`` holds the table and ``store/rejected/<name>`` the raw text
+    of its malformed records; a rerun, after a stop too, replaces both whole.
+    Each input is parsed and written once, split by record status.  Repeated
+    keys in the dimension and request tables stop the job before anything is
+    stored.  Returns one report row per table: rows read, rows stored and
+    rows rejected.
     """
-    reads = {name: csv.read_csv(spark, path, schemas.INPUTS[name], multiline=name in TEXT_TABLES, persist=False)
+    staged = staging_dir(store)
+    scans = {name: csv.scan(spark, path, schemas.INPUTS[name], f"{staged}/{name}", multiline=name in TEXT_TABLES)
              for name, path in inputs.items()}
-    quality.require_unique_keys({name: (r.rows, schemas.UNIQUE_KEYS[name])
-                                 for name, r in reads.items() if name in schemas.UNIQUE_KEYS})
-    report = []
-    for name, r in reads.items():
-        fields = [f.name for f in schemas.INPUTS[name].fields]
-        split = r.parsed.select(*fields, F.col(csv.CORRUPT_COLUMN).alias("record"),
-                                csv.record_status(r.parsed).alias("status"))
-        version = new_version(f"{store}/{name}")
-        split.write.mode("errorifexists").partitionBy("status").parquet(version)
-        written = spark.read.parquet(version).groupBy("status").count().collect()
-        counts = {row["status"]: row["count"] for row in written}
-        stored, rejected = counts.get("stored", 0), counts.get("rejected", 0)
-        report.append((name, stored + rejected, stored, rejected))
-    return spark.createDataFrame(report, REPORT)
+    quality.require_unique_keys({name: (scan.rows, schemas.UNIQUE_KEYS[name])
+                                 for name, scan in scans.items() if name in schemas.UNIQUE_KEYS})
+    for name in scans:
+        publish(spark, csv.status_folder(f"{staged}/{name}", csv.STORED), f"{store}/{name}")
+        publish(spark, csv.status_folder(f"{staged}/{name}", csv.REJECTED), f"{store}/rejected/{name}")
+    return spark.createDataFrame([(name, scan.stored_count + scan.rejected_count, scan.stored_count, scan.rejected_count)
+                                  for name, scan in scans.items()], REPORT)
 
 
 def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A table stored by :func:`ingest`, with its declared columns."""
-    fields = [f.name for f in schemas.INPUTS[name].fields]
-    return spark.read.parquet(newest_version(spark, f"{store}/{name}") + "/status=stored").select(*fields)
+    return spark.read.schema(schemas.INPUTS[name]).parquet(require_complete(spark, f"{store}/{name}"))

@@ -4,6 +4,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from demandcast import schemas
 from demandcast.sources import csv
 from demandcast.sources.dictionaries import read_json_dictionary
@@ -16,7 +18,7 @@ def test_goods_round_trip(spark):
     df = spark.createDataFrame(rows, schemas.GOODS)
     path = tempfile.mkdtemp(prefix="csv-test-") + "/goods"
     csv.write_csv(df, path)
-    read = csv.read_csv(spark, path, schemas.GOODS, multiline=True, persist=True)
+    read = csv.scan(spark, path, schemas.GOODS, path + "-scanned", multiline=True)
     got = sorted(tuple(r) for r in read.rows.collect())
     assert got == sorted(rows)
     assert read.rejected.count() == 0
@@ -27,18 +29,27 @@ def test_malformed_records_are_rejected_not_shifted(spark):
     with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
         # Deliberately malformed records, made up for the test.
         f.write("ID,shop_id,item_id\n1,2,3\nx,2,3\n4,5\n5,6,7\n")
-    read = csv.read_csv(spark, folder, schemas.REQUESTS, persist=True)
+    read = csv.scan(spark, folder, schemas.REQUESTS, folder + "-scanned")
     assert sorted(tuple(r) for r in read.rows.collect()) == [(1, 2, 3), (5, 6, 7)]
-    assert read.rejected.count() == 2
+    assert sorted(r["record"] for r in read.rejected.collect()) == ["4,5", "x,2,3"]
+    assert (read.stored_count, read.rejected_count, read.rejected.count()) == (2, 2, 2)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_file_of_rejects_only(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
+        f.write("ID,shop_id,item_id\nmade,up,record\n")
+    read = csv.scan(spark, folder, schemas.REQUESTS, folder + "-scanned")
+    assert (read.rows.count(), read.rejected.count()) == (0, 1) and read.rows.columns == ["ID", "shop_id", "item_id"]
 
 
 def test_header_must_match_schema(spark):
     folder = tempfile.mkdtemp(prefix="csv-test-")
     with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
         f.write("shop_id,ID,item_id\n1,2,3\n")
-    read = csv.read_csv(spark, folder, schemas.REQUESTS)
     try:
-        read.rows.collect()
+        csv.scan(spark, folder, schemas.REQUESTS, folder + "-scanned")
         raised = False
     except Exception:
         raised = True
@@ -66,19 +77,47 @@ def test_ingest_splits_rejected_records(spark):
         == [(1, 2, 3), (2, 5, 6)]
     with open(f"{folder}/requests/part.csv", "w", encoding="utf-8") as f:
         f.write("ID,shop_id,item_id\n7,8,9\n")
+    rejected = spark.read.parquet(f"{folder}/store/rejected/forecast_requests")
+    assert [r["_corrupt_record"] for r in rejected.collect()] == ["not-a-number,2,3"]
     ingest(spark, {"forecast_requests": f"{folder}/requests"}, f"{folder}/store")
     assert [tuple(r) for r in stored_table(spark, f"{folder}/store", "forecast_requests").collect()] == [(7, 8, 9)]
+    # The folders themselves hold the new content alone.
+    assert spark.read.parquet(f"{folder}/store/forecast_requests").count() == 1
+    assert not [n for n in os.listdir(f"{folder}/store/rejected/forecast_requests") if n[0] not in "_."]
+
+
+def plain_rows(spark, folder):
+    """What anyone reads from the folder, without this library."""
+    return sorted(tuple(r) for r in spark.read.csv(folder, header=True, inferSchema=True).collect())
 
 
 def test_rerun_replaces_a_submission(spark):
     folder = tempfile.mkdtemp(prefix="csv-test-")
     for answers in ([(1, 0.5), (2, 1.0), (3, 2.0)], [(2, 4.0)]):
-        csv.write_submission(spark.createDataFrame(answers, schemas.SUBMISSION), folder)
-    # A run that stopped before its end leaves no mark of success.
-    os.makedirs(f"{folder}/version=9999999999999999999")
+        csv.write_submission(spark.createDataFrame(answers, schemas.SUBMISSION).repartition(2), folder)
+        assert plain_rows(spark, folder) == answers
     assert [tuple(r) for r in csv.read_submission(spark, folder).collect()] == [(2, 4.0)]
 
 
+def test_submission_of_a_stopped_run_is_not_read_and_then_replaced(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    csv.write_submission(spark.createDataFrame([(1, 0.5)], schemas.SUBMISSION), folder)
+    os.remove(f"{folder}/_SUCCESS")
+    with pytest.raises(FileNotFoundError):
+        csv.read_submission(spark, folder)
+    csv.write_submission(spark.createDataFrame([(2, 4.0)], schemas.SUBMISSION), folder)
+    assert plain_rows(spark, folder) == [(2, 4.0)]
+
+
+def test_foreign_files_are_left_alone(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    with open(f"{folder}/notes.txt", "w") as f:
+        f.write("not an output")
+    with pytest.raises(FileExistsError):
+        csv.write_submission(spark.createDataFrame([(1, 0.5)], schemas.SUBMISSION), folder)
+    assert os.path.exists(f"{folder}/notes.txt")
+
+
 def test_written_submission_can_be_counted(spark, sf001):
     import duckdb
     from demandcast.plans import features
