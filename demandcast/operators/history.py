@@ -121,8 +121,9 @@ def shop_monthly_pivot(lines: DataFrame, cfg: HistoryConfig = DEFAULT_HISTORY) -
     return lines.groupBy("shop_id").agg(F.count(F.lit(1)).alias("lines"), *month_sums(cfg))
 
 
-def first_line_per_pair(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """For each pair, the columns of its line with the smallest ``line_id``.
+def first_line_per_pair(lines: DataFrame, columns: list[str] | None = None,
+                        cfg: HistoryConfig | None = None) -> DataFrame:
+    """For each pair, the columns of its line with the smallest ``line_id``; with ``cfg``, its monthly totals too.
 
     A ``min`` over structs led by ``line_id``: it aggregates partially on the
     map side, so a hot pair never gathers its lines in one task (a window
@@ -131,8 +132,9 @@ def first_line_per_pair(lines: DataFrame, columns: list[str] | None = None) -> D
     columns = columns or [c for c in LINE_COLUMNS if c not in PAIR_KEYS]
     if columns[0] != "line_id":
         columns = ["line_id"] + [c for c in columns if c != "line_id"]
-    first = lines.groupBy(*PAIR_KEYS).agg(F.min(F.struct(*columns)).alias("_first"))
-    return first.select(*PAIR_KEYS, *[F.col("_first")[c].alias(c) for c in columns])
+    first = lines.groupBy(*PAIR_KEYS).agg(F.min(F.struct(*columns)).alias("_first"), *(month_sums(cfg) if cfg else []))
+    return first.select(*PAIR_KEYS, *[F.col("_first")[c].alias(c) for c in columns],
+                        *[month_column(m) for m in (cfg.months if cfg else [])])
 
 
 def _month_list(expr: str, cfg: HistoryConfig = DEFAULT_HISTORY) -> str:

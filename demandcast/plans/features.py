@@ -46,9 +46,18 @@ def _pair_attributes(t: RetailTables, cfg: HistoryConfig = DEFAULT_HISTORY) -> D
     return enrich.attach_attributes(wide, items, shops)
 
 
+def _stored_attributes(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The pair attributes, stored: code books and codes both read them, and so do the size checks of the books."""
+    path = new_run_dir(spark, job)
+    _pair_attributes(read_retail_tables(spark, folder)).select(*hist.PAIR_KEYS, *enrich.ATTRIBUTES, "first_month") \
+        .write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_pair_table(spark: SparkSession, t: RetailTables, cfg: HistoryConfig = DEFAULT_HISTORY,
                      vocabulary: DataFrame | None = None, job: str = "pair_table",
-                     books_filter: F.Column | None = None, translated_cities: bool = False) -> tuple[DataFrame, DataFrame]:
+                     books_filter: F.Column | None = None, translated_cities: bool = False,
+                     lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the pair attributes, the code books and the encoded pair table; return the last two.
 
     The sales lines are read once, into the attribute table; books and codes
@@ -57,12 +66,13 @@ def build_pair_table(spark: SparkSession, t: RetailTables, cfg: HistoryConfig =
     instead of re-running the history.  ``books_filter`` restricts the pairs
     the books are learnt from; all pairs are encoded.  With
     ``translated_cities`` the city codes rank the translated names.
+    ``lines`` takes the place of the lines in ``sales_train``.
     """
     items, shops = _lookups(t)
     if translated_cities:
         shops = dims.translate_city(t.shops, t.city_names).select("shop_id", F.col("city_en").alias("city"))
     run = new_run_dir(spark, job)
-    feat.pair_attributes(hist.valid_lines(t.sales, cfg), items, shops, cfg).write.parquet(f"{run}/attributes")
+    feat.pair_attributes(hist.valid_lines(t.sales if lines is None else lines, cfg), items, shops, cfg).write.parquet(f"{run}/attributes")
     attrs = spark.read.parquet(f"{run}/attributes")
     if vocabulary is None:
         source = attrs if books_filter is None else attrs.filter(books_filter)
@@ -74,7 +84,7 @@ def build_pair_table(spark: SparkSession, t: RetailTables, cfg: HistoryConfig =
 
 def label_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs with their category and city text and the codes of both."""
-    attrs = _pair_attributes(read_retail_tables(spark, folder))
+    attrs = _stored_attributes(spark, folder, "label_encode")
     coded = encoding.apply_vocabulary(attrs, encoding.build_vocabulary(attrs))
     return coded.select(*hist.PAIR_KEYS, "big_category", "city", "big_category_code", "city_code")
 
@@ -86,7 +96,7 @@ def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs encoded with the books of the pairs seen before the last month."""
-    attrs = _pair_attributes(read_retail_tables(spark, folder))
+    attrs = _stored_attributes(spark, folder, "apply_vocabulary")
     cutoff = DEFAULT_HISTORY.last_month - 1
     books = encoding.build_vocabulary(attrs.filter(F.col("first_month") <= cutoff))
     coded = encoding.apply_vocabulary(attrs, books)
@@ -130,9 +140,18 @@ def _stub_forecasts(spark: SparkSession, t: RetailTables, job: str) -> DataFrame
 
 
 def answer_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request answered with its pair's stub forecast, or 0 without history."""
+    """Every request answered with its pair's stub forecast, or 0 without history.
+
+    The stub forecast is the clipped total of the last month, so only that
+    month's lines are read; a pair without any there is forecast 0 as well.
+    """
     t = checked_tables(spark, folder)
-    return fc.answer_requests(t.requests, _stub_forecasts(spark, t, "answer_requests"))
+    return fc.answer_requests(t.requests, month_totals(t.sales, DEFAULT_HISTORY.last_month), value="item_cnt_clipped")
+
+
+def month_totals(sales: DataFrame, month: int) -> DataFrame:
+    """What each pair with a valid line in ``month`` sold in it, as ``item_cnt_clipped`` too."""
+    return hist.clip_totals(hist.monthly_totals(hist.valid_lines(sales, HistoryConfig(month, month))))
 
 
 def attach_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,11 +18,11 @@ MONTHS = [month_column(m) for m in DEFAULT_HISTORY.months]
 def _stored(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
     """``df`` written under a new run folder and read back.
 
-    Used for the pair table that daily lines are joined to: its size check,
-    hot-pair list and join then read a stored table instead of re-running
-    the history aggregation three times.
+    Used where several steps read one result: the distinct lines, which are
+    grouped and then joined to their pairs, and the pair table, whose size
+    check, hot-pair list and join would else run the aggregation three times.
     """
-    path = new_run_dir(spark, job) + "/pairs"
+    path = new_run_dir(spark, job) + "/table"
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -31,6 +31,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return hist.valid_lines(read_retail_tables(spark, folder).sales)
 
 
+def _stored_lines(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    return _stored(spark, f"{job}_lines", _lines(spark, folder).select(*hist.LINE_COLUMNS))
+
+
 def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Signed units and line count per shop, item and month."""
     return hist.monthly_totals(_lines(spark, folder))
@@ -72,9 +76,9 @@ def attach_history(spark: SparkSession, folder: str) -> DataFrame:
     Pairs holding very many lines are split across tasks (their history row
     is copied to each split), so a hot pair cannot swamp one task.
     """
-    lines = _lines(spark, folder)
+    lines = _stored_lines(spark, folder, "attach_history")
     wide = _stored(spark, "attach_history", hist.monthly_pivot(lines, with_lines=True))
-    joined = skew_safe_join(lines.select(*hist.LINE_COLUMNS), wide.drop("lines"), hist.PAIR_KEYS, "left",
+    joined = skew_safe_join(lines, wide.drop("lines"), hist.PAIR_KEYS, "left",
                             split_by="line_id", key_counts=wide.select(*hist.PAIR_KEYS, "lines"))
     return joined.select(*hist.LINE_COLUMNS, *MONTHS)
 
@@ -103,20 +107,18 @@ def sales_with_history(spark: SparkSession, folder: str) -> DataFrame:
     Attributes depend on the pair only, so they are joined to the pair table
     first and the lines meet one enriched pair table in a single join.
     """
-    lines = _lines(spark, folder)
+    lines = _stored_lines(spark, folder, "sales_with_history")
     pairs = _stored(spark, "sales_with_history",
                     _pair_attributes(spark, folder, hist.monthly_pivot(lines, with_lines=True)))
-    joined = skew_safe_join(lines.select(*hist.LINE_COLUMNS), pairs.drop("lines"), hist.PAIR_KEYS, "left",
+    joined = skew_safe_join(lines, pairs.drop("lines"), hist.PAIR_KEYS, "left",
                             split_by="line_id", key_counts=pairs.select(*hist.PAIR_KEYS, "lines"))
     return joined.select(*hist.LINE_COLUMNS, *enrich.ATTRIBUTES, *MONTHS)
 
 
 def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """For each pair, its enriched line with the smallest line id and the pair's history."""
-    lines = _lines(spark, folder)
-    first = hist.first_line_per_pair(lines)
-    pairs = _pair_attributes(spark, folder, hist.monthly_pivot(lines))
-    return first.join(pairs, hist.PAIR_KEYS, "inner").select(*hist.LINE_COLUMNS, *enrich.ATTRIBUTES, *MONTHS)
+    pairs = hist.first_line_per_pair(_lines(spark, folder), cfg=DEFAULT_HISTORY)
+    return _pair_attributes(spark, folder, pairs).select(*hist.LINE_COLUMNS, *enrich.ATTRIBUTES, *MONTHS)
 
 
 # Reference SQL (DuckDB) for the enrichment jobs.

@@ -11,31 +11,33 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import DEFAULT_HISTORY, HistoryConfig, month_column
+from demandcast.config import DEFAULT_HISTORY, HistoryConfig, lag_column, month_column
 from demandcast.functions.joins import bounded_broadcast
-from demandcast.operators import count_classes
+from demandcast.operators import candidates, count_classes
 from demandcast.operators import dimensions as dims
 from demandcast.operators import features as feat
 from demandcast.operators import forecast as fc
 from demandcast.operators import history as hist
 from demandcast.operators import models
 from demandcast.operators.count_classes import ClassBoosting
-from demandcast.plans.features import build_pair_table, checked_tables, written_answers
+from demandcast.plans.features import build_pair_table, checked_tables, month_totals, written_answers
 from demandcast.sources import csv
 from demandcast.sources.tables import RetailTables, read_retail_tables
-from demandcast.storage import work_root
+from demandcast.storage import exists, new_run_dir, work_root
 
 
 # Bumped whenever the layout of stored models or the order of training rows changes, so stale ones are never loaded.
-MODEL_FORMAT = 3
+MODEL_FORMAT = 4
 
 # Training rows of one partition.
 ROWS_PER_PARTITION = 30_000
@@ -58,37 +60,45 @@ def arranged(training: DataFrame) -> DataFrame:
     return training.repartition(partitions, *hist.PAIR_KEYS).sortWithinPartitions(*hist.PAIR_KEYS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
-
-
 def fitted_model(spark: SparkSession, training: DataFrame, books: DataFrame, kind: str, pipeline_settings: dict,
                  fit, load=PipelineModel.load):
     """The model of this training data, code books and settings with its books: loaded, or fitted and stored.
 
-    Model and books are saved in one new folder, whose name is published only
-    once both are complete.  A save that stopped midway is thus never read,
-    and the next run fits again.  Errors while loading are raised.
+    Errors while loading are raised.
     """
     key = hashlib.sha1(json.dumps({"format": MODEL_FORMAT, "kind": kind, "settings": pipeline_settings,
                                    "data": table_signature(training), "books": table_signature(books)},
                                   sort_keys=True).encode()).hexdigest()
     shelf = f"{work_root(spark)}/models/{kind}-{key}"
-    if not _exists(spark, f"{shelf}/published/_SUCCESS"):
+    if not exists(spark, f"{shelf}/published/_SUCCESS"):
         train = arranged(training).cache()
-        folder = f"{shelf}/{uuid.uuid4().hex}"
-        fit(train).save(f"{folder}/pipeline")
+        _save(spark, fit(train), books, shelf)
         train.unpersist()
-        books.write.parquet(f"{folder}/code_books")
-        spark.createDataFrame([(folder,)], "folder string").write.mode("append").parquet(f"{shelf}/published")
-    folder = spark.read.parquet(f"{shelf}/published").agg(F.min("folder")).first()[0]
+    return _load(spark, shelf, load)
+
+
+def _save(spark: SparkSession, model, books: DataFrame, shelf: str) -> None:
+    """Store a model with its code books on ``shelf``.
+
+    Both go into one new folder, whose name is published only once they are
+    complete.  A save that stopped midway is thus never read.
+    """
+    folder = f"{shelf}/{uuid.uuid4().hex}"
+    model.save(f"{folder}/pipeline")
+    books.write.parquet(f"{folder}/code_books")
+    spark.createDataFrame([(folder, time.time_ns())], "folder string, at long").coalesce(1) \
+        .write.mode("append").parquet(f"{shelf}/published")
+
+
+def _load(spark: SparkSession, shelf: str, load=PipelineModel.load):
+    """The model last stored on ``shelf``, and its code books."""
+    folder = spark.read.parquet(f"{shelf}/published").agg(F.max_by("folder", "at")).first()[0]
     return load(f"{folder}/pipeline"), spark.read.parquet(f"{folder}/code_books")
 
 
-def _regressor(spark, training: DataFrame, books: DataFrame, n_lags: int, params: models.BoostingParams):
-    names = feat.feature_names(n_lags)
+def _regressor(spark, training: DataFrame, books: DataFrame, n_lags: int, params: models.BoostingParams,
+               added: tuple[str, ...] = ()):
+    names = [*feat.feature_names(n_lags), *added]
     return fitted_model(spark, training, books, "gbt_regressor", {"features": names, **asdict(params)},
                         lambda train: models.regressor_pipeline(names, params).fit(train))
 
@@ -183,11 +193,56 @@ def forecast_leak_free(spark: SparkSession, folder: str, output: str | None = No
     return forecast(spark, folder, "regressor", output, leak_free=True, translated_cities=True)
 
 
+def publish_regressor(spark: SparkSession, folder: str, name: str = "regressor") -> str:
+    """Fit the regressor of :func:`fit_regressor`, or find it fitted, and publish it with its code books as ``name``.
+
+    Monthly runs load it by this name, without its training data.  A later
+    model published under the name takes its place; earlier ones stay stored.
+    """
+    cfg = DEFAULT_HISTORY
+    pairs, books = build_pair_table(spark, checked_tables(spark, folder), job="publish_pairs")
+    model, books = _regressor(spark, feat.training_frame(pairs), books, cfg.last_month - cfg.first_month, models.REGRESSOR)
+    _save(spark, model, books, _shelf_of(spark, name))
+    return name
+
+
+def _shelf_of(spark: SparkSession, name: str) -> str:
+    return f"{work_root(spark)}/models/named/{name}"
+
+
+def published_model(spark: SparkSession, name: str) -> tuple[PipelineModel, DataFrame]:
+    """The model last published as ``name`` and its code books; fails clearly if there is none."""
+    if not exists(spark, f"{_shelf_of(spark, name)}/published/_SUCCESS"):
+        raise FileNotFoundError(f"no model has been published as {name!r}; publish_regressor does that")
+    return _load(spark, _shelf_of(spark, name))
+
+
+def roll_forward_forecast(spark: SparkSession, folder: str, name: str = "regressor") -> DataFrame:
+    """``ID, item_cnt_month, item_cnt_month_34``: requests answered for the month after November, without a fit.
+
+    The history of each pair gains November's lines, each counted once however
+    often it was delivered or this job ran, since the history is made from the
+    lines anew.  The model published as ``name`` then gets the same features as
+    in training, two months on.  Its code books stay as they are, so a category
+    or city it never saw has code -1.
+    """
+    model, books = published_model(spark, name)
+    t = checked_tables(spark, folder)
+    cfg = DEFAULT_HISTORY.up_to(DEFAULT_HISTORY.last_month + 1)
+    lines = t.sales.where(hist.is_valid_line()).unionByName(
+        t.november_sales.where(hist.is_valid_line(HistoryConfig(cfg.last_month, cfg.last_month))))
+    pairs, _ = build_pair_table(spark, t, cfg, vocabulary=books, job="roll_forward", lines=lines)
+    n_lags = DEFAULT_HISTORY.last_month - DEFAULT_HISTORY.first_month
+    frame = feat.supervised_frame(pairs, cfg.last_month + 1, n_lags, with_label=False)
+    forecasts = model.transform(frame).select(*hist.PAIR_KEYS, "prediction", F.col(lag_column(1)).alias("november"))
+    return t.requests.join(forecasts, hist.PAIR_KEYS, "left").fillna(0.0, ["prediction", "november"]).select(
+        "ID", F.col("prediction").alias("item_cnt_month"), F.col("november").alias(month_column(cfg.last_month)))
+
+
 def _november_actuals(t: RetailTables) -> DataFrame:
     """``ID, item_cnt_month``: what each request's pair sold in the month after the history, clipped."""
-    month = DEFAULT_HISTORY.last_month + 1
-    sold = hist.clip_totals(hist.monthly_totals(hist.valid_lines(t.november_sales, HistoryConfig(month, month))))
-    return fc.answer_requests(t.requests, sold, value="item_cnt_clipped")
+    return fc.answer_requests(t.requests, month_totals(t.november_sales, DEFAULT_HISTORY.last_month + 1),
+                              value="item_cnt_clipped")
 
 
 def score_submission(spark: SparkSession, folder: str, submission: str) -> DataFrame:
@@ -210,7 +265,11 @@ def backtest_pairs(spark: SparkSession, t: RetailTables, target_month: int, kind
     """
     seen = cfg.up_to(target_month - 1)
     model, _, scoring = _model_and_frames(spark, t, kind, seen)
-    predictions = models.predict(model, scoring)
+    return _against_actuals(t, models.predict(model, scoring), target_month, cfg)
+
+
+def _against_actuals(t: RetailTables, predictions: DataFrame, target_month: int, cfg: HistoryConfig) -> DataFrame:
+    """Every pair with a line up to ``target_month``: its prediction, or 0, the stub forecast and the actual."""
     upto = cfg.up_to(target_month)
     evaluated = hist.clip_history(hist.monthly_pivot(hist.valid_lines(t.sales, upto), upto), upto)
     return evaluated.join(predictions, hist.PAIR_KEYS, "left").select(
@@ -273,6 +332,36 @@ def forecast_backtest_rolling(spark: SparkSession, folder: str) -> DataFrame:
     return results[0].unionByName(results[1]).unionByName(results[2])
 
 
+def feature_candidate_backtest(spark: SparkSession, folder: str, target_month: int = DEFAULT_HISTORY.last_month,
+                               params: models.BoostingParams | None = None) -> DataFrame:
+    """``feature_set, pairs, rmse_model``: whether price or trading age would lower the error on a held-out month.
+
+    Each set of :data:`demandcast.operators.candidates.CANDIDATES` is added to
+    the features of the regressor, which is fitted anew and scored on the same
+    pairs as in :func:`forecast_backtest_regression`.  For training and for
+    scoring alike, the added values are those known before the month in question.
+    """
+    t = read_retail_tables(spark, folder)
+    seen = DEFAULT_HISTORY.up_to(target_month - 1)
+    pairs, books = build_pair_table(spark, t, seen, job="candidate_pairs")
+    training, scoring = feat.training_frame(pairs, seen), feat.scoring_frame(pairs, seen)
+    stored = new_run_dir(spark, "candidate_values")
+    candidates.monthly_facts(hist.valid_lines(t.sales, seen)).write.parquet(f"{stored}/months")
+    for part, month in (("training", seen.last_month), ("scoring", target_month)):
+        candidates.known_before(spark.read.parquet(f"{stored}/months"), month).write.parquet(f"{stored}/{part}")
+
+    def score(name: str) -> DataFrame:
+        added = candidates.CANDIDATES[name]
+        frames = [candidates.attach(frame, spark.read.parquet(f"{stored}/{part}"), added)
+                  for part, frame in (("training", training), ("scoring", scoring))]
+        model, _ = _regressor(spark, frames[0], books, seen.last_month - seen.first_month, params or models.REGRESSOR, added)
+        scored = _against_actuals(t, models.predict(model, frames[1]), target_month, DEFAULT_HISTORY)
+        return scored.agg(*_scores(scored)).select(F.lit(name).alias("feature_set"), "pairs", "rmse_model")
+
+    with ThreadPoolExecutor(len(candidates.CANDIDATES)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(score, candidates.CANDIDATES))
+
+
 # Published competition scores (lower is better) of forecasts made with these
 # two model settings: the boosted regressor and the boosted multiclass classifier.
 PUBLISHED_SCORES = {"regressor": 1.02423, "classifier": 1.8625}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast import schemas
-from demandcast.operators import count_classes, forecast as fc, models as trees
+from demandcast.operators import candidates, count_classes, forecast as fc, models as trees
 from demandcast.operators.count_classes import ClassBoosting
 from demandcast.plans import models
 from demandcast.sources.tables import read_retail_tables
@@ -83,3 +83,45 @@ def test_backtest_forecasts_unseen_pairs_as_zero(spark, sf001, monkeypatch):
     assert fresh.count() and fresh.where("forecast != 0").count() == 0
     by_city = models.forecast_error_by_city(spark, sf001).agg(F.sum("pairs")).first()[0]
     assert by_city == models.forecast_error_by_category(spark, sf001).agg(F.sum("pairs")).first()[0] == scored.count()
+
+
+def test_roll_forward_uses_the_published_model(spark, sf001, monkeypatch):
+    monkeypatch.setattr(trees, "REGRESSOR", SMALL)
+    with pytest.raises(FileNotFoundError, match="no model"):
+        models.roll_forward_forecast(spark, sf001, "not yet")
+    name = models.publish_regressor(spark, sf001, "monthly")
+    monkeypatch.setattr(trees, "regressor_pipeline", None)  # any fit would fail now
+    first, again = ({r["ID"]: (r["item_cnt_month"], r["item_cnt_month_34"]) for r in
+                     models.roll_forward_forecast(spark, sf001, name).collect()} for _ in range(2))
+    assert first == again
+    tables = read_retail_tables(spark, sf001)
+    sold = tables.november_sales.where("date_block_num = 34").dropDuplicates(["line_id"]) \
+        .groupBy("shop_id", "item_id").agg(F.sum("item_cnt_day").alias("sold"))
+    known = tables.sales.where("date_block_num is not null").select("shop_id", "item_id") \
+        .unionByName(sold.select("shop_id", "item_id")).distinct().withColumn("known", F.lit(True))
+    asked = tables.requests.join(sold, ["shop_id", "item_id"], "left").join(known, ["shop_id", "item_id"], "left").collect()
+    assert len(asked) == len(first)
+    for r in asked:
+        assert first[r["ID"]][1] == min(max(r["sold"] or 0, 0), 20)
+        assert (first[r["ID"]][0] != 0) == bool(r["known"])
+
+
+def test_candidate_values_leave_out_the_predicted_month(spark):
+    # Invented lines: a return, a line without a price, and one in the month to forecast.
+    lines = spark.createDataFrame([(1, 1, 3, 10.0, 1.0), (1, 1, 3, 20.0, -1.0), (1, 1, 5, None, 2.0), (1, 1, 7, 99.0, 1.0),
+                                   (1, 2, 7, 5.0, 1.0), (1, 3, 4, 8.0, -1.0)],
+                                  "shop_id long, item_id long, date_block_num int, item_price double, item_cnt_day double")
+    months = candidates.monthly_facts(lines)
+    assert sorted(map(tuple, candidates.known_before(months, 7).collect())) == [(1, 1, 15.0, 4, 2), (1, 3, 8.0, None, None)]
+    frame = spark.createDataFrame([(1, 2), (1, 3)], "shop_id long, item_id long")
+    attached = candidates.attach(frame, candidates.known_before(months, 7), candidates.CANDIDATES["age"])
+    assert {tuple(r)[2:] for r in attached.collect()} == {(-1.0, -1.0)}
+
+
+def test_candidate_backtest_agrees_with_the_plain_one(spark, sf001, monkeypatch):
+    monkeypatch.setattr(trees, "REGRESSOR", SMALL)
+    found = {r["feature_set"]: r for r in models.feature_candidate_backtest(spark, sf001).collect()}
+    plain = models.forecast_backtest_regression(spark, sf001).first()
+    assert set(found) == {"base", "price", "age"} and {r["pairs"] for r in found.values()} == {plain["pairs"]}
+    assert found["base"]["rmse_model"] == pytest.approx(plain["rmse_model"])
+    assert all(math.isfinite(r["rmse_model"]) for r in found.values())

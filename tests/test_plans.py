@@ -1,5 +1,7 @@
 """Physical plans: built-in expressions only, no cartesian products, one shuffle per grouping."""
 
+import re
+
 import pytest
 
 from demandcast.plans import dimensions, features, history, quality, rollups
@@ -41,3 +43,20 @@ def test_small_lookups_are_broadcast(spark, sf001, no_aqe):
     plan = _plan(history.enrich_sales(spark, sf001))
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+@pytest.mark.parametrize("job", [history.attach_history, history.sales_with_history, history.dedupe_keep_first])
+def test_lines_are_told_apart_once(spark, sf001, no_aqe, monkeypatch, job):
+    written = []
+    store = history._stored
+    monkeypatch.setattr(history, "_stored", lambda spark, name, df: written.append(_plan(df)) or store(spark, name, df))
+    plans = [_plan(job(spark, sf001)), *written]
+    assert sum(plan.count("Exchange hashpartitioning(line_id") for plan in plans) == 1
+
+
+def test_codes_come_from_stored_attributes(spark, sf001, no_aqe):
+    assert "sales_train" not in _plan(features.label_encode(spark, sf001))
+
+
+def test_requests_read_the_last_month_only(spark, sf001, no_aqe):
+    assert re.search(r"date_block_num#\d+ >= 33", _plan(features.answer_requests(spark, sf001)))
