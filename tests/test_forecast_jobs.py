@@ -45,16 +45,45 @@ def test_sample_keeps_every_count_and_its_weight(spark):
     assert 1_700 < got[0.0]["n"] < 2_300 and got[0.0]["stands_for"] == pytest.approx(19_970, rel=0.1)
 
 
-def test_cut_sums_equal_plain_sums():
+def test_best_split_equals_trying_all():
     random = np.random.default_rng(3)
-    x = np.stack([random.integers(0, 4, 200), random.normal(size=200), np.zeros(200)], 1)
-    node, values = random.integers(0, 2, 200), random.normal(size=200)
-    binned = count_classes._Binned(x, 16)
-    sums = binned.left_sums(node, 2, values)
-    for place, feature in enumerate(binned.feature):
-        below = binned.codes[feature] <= place - binned.first[feature]
-        for n in (0, 1):
-            assert sums[n, place] == pytest.approx(values[below & (node == n)].sum())
+    sizes = np.array([4, 9, 1])
+    codes = np.stack([random.integers(0, n, 300) for n in sizes]).astype(np.uint8)
+    node, slope, curve = random.integers(0, 2, 300), random.normal(size=300), random.random(300)
+    slope += (codes[1] > 4) * (node == 1)
+    binned = count_classes.Binned(codes, sizes)
+    sums = np.stack([binned.sums(node, 2, values) for values in (slope, curve, np.ones(300))])
+    features, cuts, steps = count_classes.best_splits(sums, sizes, 20)
+    for n in (0, 1):
+        tried = {}
+        for feature, size in enumerate(sizes):
+            for cut in range(size):
+                sides = [(node == n) & (codes[feature] <= cut), (node == n) & (codes[feature] > cut)]
+                if min(map(np.sum, sides)) >= 20:
+                    tried[feature, cut] = (sum(slope[x].sum() ** 2 / (curve[x].sum() + 1) for x in sides),
+                                           *[slope[x].sum() / (curve[x].sum() + 1) for x in sides])
+        best = max(tried, key=lambda k: tried[k][0])
+        assert (features[n], cuts[n]) == best and steps[2 * n:2 * n + 2] == pytest.approx(tried[best][1:])
+
+
+def test_cuts_lie_between_values(spark):
+    rows = spark.range(1000).selectExpr("id % 3 as few", "id * 1.5 as many", "7 as one")
+    few, many, one = count_classes.bin_cuts(rows, ["few", "many", "one"], 10)
+    assert few.tolist() == [0.5, 1.5] and one.tolist() == []
+    shares = np.diff(np.searchsorted(np.arange(1000) * 1.5, [0, *many, 1500]))
+    assert len(many) == 9 and shares.min() >= 99 and shares.max() <= 101
+
+
+def test_count_classifier_learns_and_ignores_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(count_classes, "ROWS_PER_TASK", 700)
+    monkeypatch.setattr(count_classes, "ROUNDS_KEPT", 2)
+    rows = spark.range(2000).selectExpr("id % 10 as shop_id", "id as item_id", "cast(id % 7 as double) as lag_1",
+                                        "cast(id % 4 as double) as lag_2")
+    rows = rows.selectExpr("*", "if(lag_1 > 4, 20D, if(lag_2 > 1, 3D, 0D)) as label")
+    fits = [count_classes.fit(rows.repartition(n), ["lag_1", "lag_2"], ClassBoosting(rounds=5, depth=2)) for n in (1, 5)]
+    first, second = (m.trees.orderBy("label", "tree").collect() for m in fits)
+    assert first == second and len(first) == 15
+    assert fits[0].transform(rows).where("prediction != label").count() == 0
 
 
 def test_forecast_answers_each_request_and_ignores_partitioning(spark, sf001):
