@@ -25,8 +25,8 @@ SEED = 11
 # Columns that the mix needs and adds, named so as not to clash with those of a corpus.
 SIZE, SOURCE_SIZE, TARGET, COPIES = "_mix_size", "_mix_source_size", "_mix_target", "_mix_copies"
 
-# What is left of a budget is filled exactly from so many words on.
-EXACT_WORDS = 20_000
+# Words of a budget that are filled exactly: few first, as that mostly suffices, and more where it misses the budget.
+EXACT_WORDS = (20_000, 2_000_000)
 
 # Documents of one source and length are ranked in so many parts, so that no task gets them all.
 PARTS = 64
@@ -63,31 +63,44 @@ def budgets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS,
 def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words add up to ``budget``, or just below.
 
-    Takes the same share of every length first, then whole documents, long
-    ones first, and fills the last ``EXACT_WORDS`` by dynamic programming over
-    the sums that the documents left can reach.
+    A budget within the larger of ``EXACT_WORDS`` gets the best sum there is.
     """
-    total = int(lengths @ counts)
-    if budget >= total:
+    if budget >= lengths @ counts:
         return counts.copy()
-    taken = np.floor(counts * max(budget - EXACT_WORDS, 0) / max(total, 1)).astype(np.int64)
+    for exact in EXACT_WORDS:
+        taken = _fill(lengths, counts, budget, exact)
+        if lengths @ taken == budget:
+            break
+    return taken
+
+
+def _fill(lengths: np.ndarray, counts: np.ndarray, budget: int, exact: int) -> np.ndarray:
+    """Fill all but ``exact`` words by shares and whole documents, the rest by dynamic programming.
+
+    The same share of every length is taken first.  If that leaves too much,
+    as with few documents of each length, long ones follow, so that short ones
+    are left for the sums that have to be reached.
+    """
+    taken = np.floor(counts * max(budget - exact, 0) / max(int(lengths @ counts), 1)).astype(np.int64)
     left = budget - int(lengths @ taken)
     for i in np.argsort(-lengths):
-        more = min(int(counts[i] - taken[i]), max(left - EXACT_WORDS // 2, 0) // max(int(lengths[i]), 1))
+        if left <= exact:
+            break
+        more = min(int(counts[i] - taken[i]), (left - exact // 2) // max(int(lengths[i]), 1))
         taken[i] += more
         left -= more * int(lengths[i])
-    left = int(min(left, max(2 * EXACT_WORDS, lengths.max(initial=0))))
     # first[s]: the bundle with which the sum s was first reached, so that the way back uses each bundle once.
-    first = np.full(left + 1, -1)
-    first[0] = len(lengths) * 64
-    bundles = []
+    first = np.full(left + 1, -1, np.int32)
+    first[0] = np.iinfo(np.int32).max
+    bundles, highest = [], 0
     for i in np.argsort(lengths):
         free, size = int(counts[i] - taken[i]), 1
         while free > 0 and 0 < lengths[i] <= left and first[left] < 0:
             size = min(size, free)
             step = size * int(lengths[i])
             if step <= left:
-                new = np.flatnonzero((first[step:] < 0) & (first[:left + 1 - step] >= 0)) + step
+                highest = min(highest + step, left)
+                new = np.flatnonzero((first[step:highest + 1] < 0) & (first[:highest + 1 - step] >= 0)) + step
                 first[new] = len(bundles)
                 bundles.append((i, size))
             free -= size

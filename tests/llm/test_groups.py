@@ -150,6 +150,26 @@ def test_fill_reaches_the_budget():
     assert mixing.fill(np.array([50]), np.array([1]), 49).tolist() == [0]
 
 
+def test_fill_finds_the_best_sum():
+    random = np.random.default_rng(7)
+    for longest in [20_000] * 60 + [300] * 20:
+        lengths = np.unique(random.integers(1, longest, random.integers(1, 9)))
+        counts = random.integers(1, 5, len(lengths))
+        budget = int(random.integers(0, lengths @ counts + 1))
+        reached = 1
+        for length in np.repeat(lengths, counts):
+            reached |= reached << int(length)
+        best = (reached & ((1 << (budget + 1)) - 1)).bit_length() - 1
+        taken = mixing.fill(lengths, counts, budget)
+        assert (taken >= 0).all() and (taken <= counts).all() and lengths @ taken == best
+
+
+def test_fill_of_a_large_budget_with_few_documents_of_each_length():
+    lengths = np.random.default_rng(8).permutation(np.arange(1, 20_000, 7))
+    for budget in (9_000_001, 20_000_003):
+        assert lengths @ mixing.fill(lengths, np.ones(len(lengths), int), budget) == budget
+
+
 def test_mix_takes_each_source_s_target(spark):
     random = np.random.default_rng(6)
     # Invented rows: a hot source of many equal texts, a source named like a column, NULL and empty texts, repeated rows.
