@@ -3,11 +3,13 @@
 A sample of the vectors is clustered into lists of about equal size.  Each
 vector goes to the list of its nearest centroid, and to others that are nearly
 as near, so that neighbours across a border are still found together.  A graph
-between the centroids finds these few without comparing all.  A query reads the
-lists of its nearest centroids and compares itself with all vectors there, in
-double precision.  How many lists that takes depends on the number of vectors
-and on how they lie, so it is measured: a sample of the queries is compared
-with every vector, and enough lists are read to find their true neighbours.
+between the centroids finds these few without comparing all.  A query searches
+the same graph.  It reads the lists whose centroids are within a ratio of the
+nearest one's distance, so one in a dense part reads few and one between lists
+reads many, and compares itself with all vectors there, in double precision.
+The right ratio and the breadth of the graph search depend on how the vectors
+lie, so they are measured: a sample of the queries is compared with every
+vector, and both are set so that their true neighbours are found.
 
 Equal vectors are indexed once, with as many of their smallest ids as an
 answer can hold, which changes no answer.
@@ -34,13 +36,17 @@ GRAPH_LINKS = 16
 BEAM = 48
 # A vector is stored in lists whose centroid lies within so many times the nearest one's distance.
 STORE_RATIO, STORE_LISTS = 1.05, 4
-# The fewest lists a query reads, and the share of true neighbours that the lists read must hold for a sample of queries.
-SEARCH_LISTS = 40
-RECALL, RECALL_QUERIES = 0.95, 400
+# The share of true neighbours that the lists read must hold for a sample of queries.
+RECALL, RECALL_QUERIES = 0.97, 400
 # Lists are compared in about so many pieces, or in more where one would hold over ``PIECE_SIZE`` vectors.
 PIECES, PIECE_SIZE = 64, 50_000
 
 
+def distances(cosines: np.ndarray) -> np.ndarray:
+    """Distances of unit vectors with the given cosines."""
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+
+
 @dataclass(frozen=True)
 class CentroidGraph:
     """Unit centroids, the nearest others of each, and where a search starts."""
@@ -49,16 +55,22 @@ class CentroidGraph:
     links: np.ndarray
     entries: np.ndarray
 
-    def nearest(self, vectors: np.ndarray, ratio: float, most: int) -> list[np.ndarray]:
-        """The lists of each unit vector, nearest first, within ``ratio`` of the nearest distance."""
-        ids, cosines = self._search(vectors)
-        distance = np.sqrt(np.maximum(2 - 2 * cosines, 0))
-        near = (distance <= ratio * distance[:, :1] + 1e-6) & np.isfinite(cosines)
-        return [row[keep][:most] for row, keep in zip(ids, near)]
+    def nearest(self, vectors: np.ndarray, ratio: float, most: int | None = None, beam: int = BEAM,
+                sizes: np.ndarray | None = None, least: int = 0) -> list[np.ndarray]:
+        """The lists of each unit vector, nearest first, within ``ratio`` of the nearest distance.
+
+        Given the ``sizes`` of the lists, further ones follow until they hold ``least`` vectors.
+        """
+        ids, cosines = self._search(vectors, beam)
+        distance = distances(cosines)
+        near = distance <= ratio * distance[:, :1] + 1e-6
+        if sizes is not None:
+            near |= np.cumsum(sizes[ids], 1) - sizes[ids] < least
+        return [row[keep][:most] for row, keep in zip(ids, near & np.isfinite(cosines))]
 
-    def _search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search for all vectors side by side: open the best unopened centroid until none is left."""
-        n, width = len(vectors), min(BEAM, len(self.centroids))
+        n, width = len(vectors), min(beam, len(self.centroids))
         rows = np.arange(n)[:, None]
         ids = np.tile(self.entries, (n, 1))
         seen = np.zeros((n, len(self.centroids)), bool)
@@ -159,30 +171,44 @@ def _true_neighbours(distinct: DataFrame, keys: np.ndarray, queries: np.ndarray,
         .withColumn("place", F.row_number().over(near)).where(F.col("place") <= k).select("query", "key")
 
 
-def lists_to_read(distinct: DataFrame, stored: DataFrame, centroids: np.ndarray, k: int) -> int:
-    """How many of its nearest lists a query reads, so that a sample of queries finds ``RECALL`` of its neighbours."""
+def measured_reach(distinct: DataFrame, stored: DataFrame, graph: CentroidGraph, k: int) -> tuple[float, int]:
+    """The distance ratio and the breadth of search with which a sample of queries finds ``RECALL`` of its neighbours."""
     sample = distinct.where("is_query").select("key", "vector").orderBy("key").limit(RECALL_QUERIES).toArrow()
-    if len(centroids) <= SEARCH_LISTS or not len(sample):
-        return min(SEARCH_LISTS, len(centroids))
+    if not len(sample):
+        return 1.0, BEAM
     keys, queries = sample["key"].to_numpy(), _unit(_matrix(sample["vector"])).astype(np.float32)
     held = stored.select("key", "list").join(F.broadcast(_true_neighbours(distinct, keys, queries, k)), "key").toPandas()
-    places = np.argsort(np.argsort(-(queries @ centroids.T), axis=1), axis=1)
-    held["place"] = places[np.searchsorted(keys, held["query"]), held["list"]]
-    first = np.sort(held.groupby(["query", "key"])["place"].min())
-    needed = first[int(np.ceil(RECALL * len(first))) - 1] + 1 if len(first) else 0
-    return int(max(needed, SEARCH_LISTS))
-
-
-def _asked(queries: DataFrame, centroids, most: int, first_piece: np.ndarray, pieces: np.ndarray) -> DataFrame:
-    """``key, vector, piece, lists``: each query once for every piece that holds some of its ``most`` nearest lists."""
+    if held.empty:
+        return 1.0, BEAM
+    away = distances(queries @ graph.centroids.T)
+    query = np.searchsorted(keys, held["query"])
+    held["ratio"] = away[query, held["list"]] / np.maximum(away[query].min(1), 1e-6)
+    needed = np.sort(held.groupby(["query", "key"])["ratio"].min())
+    # Half of the loss allowed is left to the search of the graph.
+    ratio = float(needed[int(np.ceil((1 + RECALL) / 2 * len(needed))) - 1])
+    beam = BEAM
+    while True:
+        read = np.zeros(away.shape, bool)
+        for row, lists in zip(read, graph.nearest(queries, ratio, beam=beam)):
+            row[lists] = True
+        held["found"] = read[query, held["list"]]
+        if held.groupby(["query", "key"])["found"].max().mean() >= RECALL or beam >= len(graph.centroids):
+            return ratio, beam
+        beam *= 2
+
+
+def _asked(queries: DataFrame, graph, ratio: float, beam: int, least: int, sizes: np.ndarray, first_piece: np.ndarray,
+           pieces: np.ndarray) -> DataFrame:
+    """``key, vector, piece, lists``: each query once for every piece that holds some of the lists it reads."""
     def ask(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 250):
                 part = batch.slice(at, 250)
-                cosines = _unit(_matrix(part["vector"])).astype(np.float32) @ centroids.value.centroids.T
-                lists = np.argpartition(-cosines, most - 1, axis=1)[:, :most].ravel()
+                near = graph.value.nearest(_unit(_matrix(part["vector"])).astype(np.float32), ratio, beam=beam,
+                                           sizes=sizes, least=least)
+                lists, reader = np.concatenate(near), np.repeat(np.arange(len(near)), [len(n) for n in near])
                 times = pieces[lists]
-                rows = np.repeat(np.repeat(np.arange(part.num_rows), most), times)
+                rows = np.repeat(reader, times)
                 within = np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)
                 lists = np.repeat(lists, times)
                 piece = first_piece[lists] + within
@@ -268,8 +294,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     piece_size = int(np.clip(sizes.sum() // PIECES, LIST_SIZE, PIECE_SIZE))
     # Short lists share a piece; one longer than a piece is dealt over several.
     first_piece, pieces = (np.cumsum(sizes) - sizes) // piece_size, -(-sizes // piece_size)
-    most = lists_to_read(distinct, stored, graph.value.centroids, k)
-    asked = _asked(distinct.where("is_query"), graph, most, first_piece, pieces)
+    ratio, beam = measured_reach(distinct, stored, graph.value, k)
+    # Lists enough for a full answer, the query itself and its copies in other lists counted off.
+    asked = _asked(distinct.where("is_query"), graph, ratio, beam, STORE_LISTS * (k + 1), sizes, first_piece, pieces)
     of_list = spark.createDataFrame([(i, int(f), int(p)) for i, (f, p) in enumerate(zip(first_piece, pieces)) if p],
                                     "list int, first int, pieces int")
     piece = F.col("first") + F.pmod(F.xxhash64("key"), F.col("pieces")).cast("int")

@@ -228,6 +228,19 @@ def test_recall_on_stored_embeddings(spark, sf01):
     assert hits / wanted >= 0.9
 
 
+def test_queries_read_as_many_lists_as_they_need():
+    # Made-up unit vectors: most in tight groups, some spread out between them.
+    random = np.random.default_rng(4)
+    groups = random.normal(size=(60, 32))
+    vectors = np.concatenate([np.repeat(groups, 50, 0) + 0.05 * random.normal(size=(3000, 32)), random.normal(size=(600, 32))])
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    graph = nearest.cluster(vectors, 60)
+    read = [len(lists) for lists in graph.nearest(vectors, 1.2)]
+    assert np.mean(read[:3000]) < 3 and np.mean(read[3000:]) > 10
+    sizes = np.ones(60, int)
+    assert min(len(lists) for lists in graph.nearest(vectors, 1.0, sizes=sizes, least=7)) == 7
+
+
 def test_recall_holds_on_hundreds_of_lists(spark, random, tmp_path):
     # Made-up vectors without clusters, the hardest to find neighbours among.
     vectors = random.normal(size=(100_000, 64)).astype(np.float32)
