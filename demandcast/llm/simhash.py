@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandcast.functions.joins import hot_keys, split_hot_join
 from demandcast.llm.components import connected_components
 from demandcast.llm.text import per_text, table, words
 from demandcast.storage import new_run_dir
@@ -169,20 +170,33 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         .groupBy("task").applyInArrow(links, "a long, b long")
 
 
-def _groups(spark: SparkSession, documents: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
-    """Stored tables ``doc_id, text_hash, bits`` by row and ``bits, component_id, component_bits`` by fingerprint."""
+def _groups(spark: SparkSession, documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, text_hash, bits, component_id, component_bits`` for each row.
+
+    Both joins that name groups split hot keys: a fingerprint may belong to
+    very many rows, and a group may have very many fingerprints.
+    """
     folder = new_run_dir(spark, "simhash")
-    documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(F.col("text"), shingle_words).alias("f")) \
-        .select("doc_id", "text_hash", "f.bits").write.parquet(f"{folder}/fingerprints")
+    documents.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(F.col("text"), shingle_words).alias("f"),
+                     F.monotonically_increasing_id().alias("place")) \
+        .select("doc_id", "text_hash", "f.bits", "place").write.parquet(f"{folder}/fingerprints")
     rows = spark.read.parquet(f"{folder}/fingerprints")
-    rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")).write.parquet(f"{folder}/distinct")
+    rows.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
+    # At most a thousand keys hold more than a thousandth of all rows.
+    most = max(1_000, rows.count() // 1_000)
     members = connected_components(near_links(distinct, max_bits)).withColumnsRenamed(
         {"node": "bits", "component": "component_bits"})
-    named = distinct.join(members, "bits", "left").withColumn("component_bits", F.coalesce("component_bits", "bits"))
-    smallest = named.groupBy("component_bits").agg(F.min("first_id").alias("component_id"))
-    named.select("bits", "component_bits").join(smallest, "component_bits").write.parquet(f"{folder}/groups")
-    return rows, spark.read.parquet(f"{folder}/groups")
+    distinct.join(members, "bits", "left").withColumn("component_bits", F.coalesce("component_bits", "bits")) \
+        .write.parquet(f"{folder}/named")
+    named = spark.read.parquet(f"{folder}/named")
+    named.groupBy("component_bits").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members")) \
+        .write.parquet(f"{folder}/smallest")
+    smallest = spark.read.parquet(f"{folder}/smallest")
+    split_hot_join(named.select("bits", "rows", "component_bits"), smallest.drop("members"), ["component_bits"], "inner",
+                   hot_keys(smallest, ["component_bits"], "members", most), "bits").write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    return split_hot_join(rows, groups.drop("rows"), ["bits"], "inner", hot_keys(groups, ["bits"], "rows", most), "place")
 
 
 def group_near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -191,15 +205,13 @@ def group_near_duplicates(spark: SparkSession, documents: DataFrame, shingle_wor
 
     Texts without a word have fingerprint 0 and link like any other.
     """
-    rows, groups = _groups(spark, documents, shingle_words, max_bits)
-    return rows.join(groups, "bits").select("doc_id", "bits", "component_id")
+    return _groups(spark, documents, shingle_words, max_bits).select("doc_id", "bits", "component_id")
 
 
 def keep_one_per_group(spark: SparkSession, documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_bits: int = MAX_BITS) -> DataFrame:
     """Of each group of near-duplicates, one row with the smallest ``doc_id``, all columns as they were."""
-    rows, groups = _groups(spark, documents, shingle_words, max_bits)
-    kept = (rows.join(groups, "bits").where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = (_groups(spark, documents, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
             .groupBy("component_bits").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"))
             .select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash")).distinct())
     return (documents.withColumn("_text_hash", F.xxhash64("text"))
