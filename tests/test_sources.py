@@ -29,11 +29,12 @@ def test_malformed_records_are_rejected_not_shifted(spark):
     with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
         # Deliberately malformed records, made up for the test.
         f.write("ID,shop_id,item_id\n1,2,3\nx,2,3\n4,5\n5,6,7\n")
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
     read = csv.scan(spark, folder, schemas.REQUESTS, folder + "-scanned")
     assert sorted(tuple(r) for r in read.rows.collect()) == [(1, 2, 3), (5, 6, 7)]
     assert sorted(r["record"] for r in read.rejected.collect()) == ["4,5", "x,2,3"]
     assert (read.stored_count, read.rejected_count, read.rejected.count()) == (2, 2, 2)
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted
 
 
 def test_file_of_rejects_only(spark):
