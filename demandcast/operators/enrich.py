@@ -16,7 +16,8 @@ def lookups(goods: DataFrame, item_categories: DataFrame, shops: DataFrame,
     return (dims.prepare_items(goods, item_categories, category_names), dims.prepare_shops(shops))
 
 
-def attach_attributes(df: DataFrame, items: DataFrame, shops: DataFrame, split_by: str | None = None) -> DataFrame:
+def attach_attributes(df: DataFrame, items: DataFrame, shops: DataFrame, split_by: str | None = None,
+                      item_counts: DataFrame | None = None) -> DataFrame:
     """``df`` with ``item_category_id``, ``big_category`` and ``city`` by left joins.
 
     Unknown or NULL keys give NULL attributes; no row is multiplied because
@@ -24,11 +25,12 @@ def attach_attributes(df: DataFrame, items: DataFrame, shops: DataFrame, split_b
     broadcast.  At pair grain a larger item table is joined by shuffle (an
     item has at most one pair per shop).  At line grain pass ``split_by``
     (a unique column such as ``line_id``): items holding very many lines are
-    then split across tasks.
+    then split across tasks.  ``item_counts`` (``item_id, lines``) names them
+    without a pass over ``df``; too high a count only splits an item further.
     """
     if split_by is None:
         out = df.join(bounded_broadcast(items), "item_id", "left")
     else:
-        out = skew_safe_join(df, items, ["item_id"], "left", split_by=split_by)
+        out = skew_safe_join(df, items, ["item_id"], "left", split_by=split_by, key_counts=item_counts)
     out = out.join(bounded_broadcast(shops), "shop_id", "left")
     return out.select(*df.columns, *ATTRIBUTES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_HISTORY, month_column
 from demandcast.functions.joins import skew_safe_join
@@ -89,10 +90,15 @@ def shop_monthly_pivot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct line, valid or not, with item category, translated category and city."""
+    """Every distinct line, valid or not, with item category, translated category and city.
+
+    Items with very many lines are found on the table as it is, copies of lines included: that needs one column and no
+    second removal of copies.
+    """
     t = read_retail_tables(spark, folder)
     items, shops = enrich.lookups(t.goods, t.item_categories, t.shops, t.category_names)
-    return enrich.attach_attributes(hist.distinct_lines(t.sales), items, shops, split_by="line_id")
+    return enrich.attach_attributes(hist.distinct_lines(t.sales), items, shops, split_by="line_id",
+                                    item_counts=t.sales.groupBy("item_id").agg(F.count(F.lit(1)).alias("lines")))
 
 
 def _pair_attributes(spark: SparkSession, folder: str, pairs: DataFrame) -> DataFrame:

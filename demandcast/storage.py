@@ -44,6 +44,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(at)
 
 
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders at ``path`` that Spark's readers see; none if there is no such folder."""
+    fs, at = _at(spark, path)
+    found = [status.getPath().getName() for status in fs.listStatus(at)] if fs.exists(at) else []
+    return [n for n in found if n[0] not in "_."]
+
+
 def staging_dir(folder: str) -> str:
     """A new folder inside ``folder`` for output that is not complete yet; readers of ``folder`` do not see it."""
     return f"{folder.rstrip('/')}/_run-{uuid.uuid4().hex}"
@@ -62,15 +69,11 @@ def publish(spark: SparkSession, staged: str, folder: str) -> None:
     fs, target = _at(spark, folder)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
 
-    def names(of) -> list[str]:
-        found = [status.getPath().getName() for status in fs.listStatus(of)] if fs.exists(of) else []
-        return [n for n in found if n[0] not in "_."]
-
     def move(name: str, source, into) -> None:
         if not fs.rename(path(source, name), path(into, name)):
             raise OSError(f"could not move {name} from {source} to {into}")
 
-    owned, done, earlier = path(target, OWNED), path(target, SUCCESS), names(target)
+    owned, done, earlier = path(target, OWNED), path(target, SUCCESS), visible_names(spark, folder)
     if earlier and not fs.exists(owned):
         raise FileExistsError(f"{folder} holds files that no job has written there; name a new or empty folder")
     fs.mkdirs(target)
@@ -80,7 +83,7 @@ def publish(spark: SparkSession, staged: str, folder: str) -> None:
         fs.mkdirs(replaced)
     for name in [SUCCESS] * fs.exists(done) + earlier:
         move(name, target, replaced)
-    for name in names(source):
+    for name in visible_names(spark, staged):
         move(name, source, target)
     fs.create(done, True).close()
 

@@ -1,99 +1,134 @@
 """A stored per-pair monthly history that new deliveries of sales lines are merged into.
 
-Layout under the store folder:
-
-* ``versions/<n>-<id>/history``: the full wide history after merge ``n``;
-* ``versions/<n>-<id>/merged_lines``: the lines merge ``n`` added (id, keys, month, quantity);
-* ``commits/version=<n>``: a one-row marker naming the folder of version ``n``.
-
-A merge writes a new version folder and only then its commit marker, so a
-merge stopped midway leaves an uncommitted folder that readers ignore, and
-rerunning it produces the same committed table.  The ledger of merged line
-ids is the union of the committed ``merged_lines`` folders: a line id already
-merged is never added again, so re-merging a delivery leaves the history
-unchanged, and copies of a line split across deliveries count once.
+The history lies in buckets, by a hash of shop and item.  A merge rewrites only
+the buckets whose pairs the delivery sells.  Layout under the store folder:
+
+* ``history/<merge>/bucket=<b>``: the wide history of bucket ``b`` after that merge;
+* ``merged_lines/merge=<merge>/date_block_num=<m>``: the lines that the merge added (id, keys, quantity);
+* ``commits/version=<n>``: a one-row marker naming merge ``n`` and the buckets it rewrote.
+
+A bucket's current history is that of the last committed merge that rewrote
+it.  A merge writes its folders first and its marker last, so what a stopped
+merge leaves is never read, and rerunning it gives the same table.  The
+committed ``merged_lines`` form the ledger: a line id in it is never added
+again, so merging a delivery twice leaves the history unchanged, and copies
+of a line split across deliveries count once.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.config import DEFAULT_HISTORY, HistoryConfig, month_column
+from demandcast.functions.joins import BROADCAST_ROW_LIMIT
 from demandcast.operators import history as hist
+from demandcast.storage import exists
 
 LEDGER = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("shop_id", T.LongType()),
     T.StructField("item_id", T.LongType()), T.StructField("item_cnt_day", T.DoubleType()),
-    T.StructField("date_block_num", T.IntegerType()),
+    T.StructField("merge", T.StringType()), T.StructField("date_block_num", T.IntegerType()),
 ])
-COMMIT = T.StructType([T.StructField("folder", T.StringType()), T.StructField("lines_added", T.LongType())])
+COMMIT = T.StructType([
+    T.StructField("merge", T.StringType()), T.StructField("lines_added", T.LongType()),
+    T.StructField("bucket_count", T.IntegerType()), T.StructField("buckets", T.ArrayType(T.IntegerType())),
+])
+LINE_KEY = ["line_id", "date_block_num"]
+
+# Rows of a store's first delivery for each bucket it gets, and the fewest buckets of a store.
+ROWS_PER_BUCKET = 20_000_000
+FEWEST_BUCKETS = 16
 
 
 class HistoryStore:
-    """Versioned wide history at ``path``, built and extended by :meth:`merge`."""
+    """Wide history at ``path``, built and extended by :meth:`merge`.
+
+    ``bucket_count`` is fixed by the first merge; by default it follows from
+    the size of the first delivery.  One merge at a time may run on a store.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, cfg: HistoryConfig = DEFAULT_HISTORY):
-        self.spark, self.path, self.cfg = spark, path.rstrip("/"), cfg
+    def __init__(self, spark: SparkSession, path: str, cfg: HistoryConfig = DEFAULT_HISTORY,
+                 bucket_count: int | None = None):
+        self.spark, self.path, self.cfg, self.bucket_count = spark, path.rstrip("/"), cfg, bucket_count
         self.months = [month_column(m) for m in cfg.months]
 
     def _commits(self) -> list:
-        try:
-            return self.spark.read.parquet(f"{self.path}/commits").orderBy("version").collect()
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return []
-            raise
+        if not exists(self.spark, f"{self.path}/commits/_SUCCESS"):
+            return []
+        schema = T.StructType([*COMMIT.fields, T.StructField("version", T.IntegerType())])
+        return self.spark.read.schema(schema).parquet(f"{self.path}/commits").orderBy("version").collect()
 
     def version(self) -> int:
         commits = self._commits()
         return commits[-1]["version"] if commits else 0
 
-    def history(self) -> DataFrame:
-        """The committed history table (empty before the first merge)."""
-        commits = self._commits()
-        if not commits:
-            schema = T.StructType([T.StructField("shop_id", T.LongType()), T.StructField("item_id", T.LongType())]
-                                  + [T.StructField(m, T.DoubleType()) for m in self.months])
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.path}/versions/{commits[-1]['folder']}/history")
+    def bucket_folders(self) -> dict[int, str]:
+        """The folder that holds each bucket's current history."""
+        return self._folders(self._commits())
 
-    def _read_lines(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(LEDGER).parquet(f"{self.path}/versions/{folder}/merged_lines")
+    def _folders(self, commits: list) -> dict[int, str]:
+        return {b: f"{self.path}/history/{c['merge']}/bucket={b}" for c in commits for b in c["buckets"]}
 
-    def _ledger(self, commits) -> DataFrame | None:
-        parts = [self._read_lines(c["folder"]) for c in commits]
-        return reduce(DataFrame.unionByName, parts) if parts else None
+    def history(self) -> DataFrame:
+        """The committed history table (empty before the first merge)."""
+        return self._read_history(list(self.bucket_folders().values()))
+
+    def _read_history(self, folders: list[str]) -> DataFrame:
+        schema = T.StructType([T.StructField(k, T.LongType()) for k in hist.PAIR_KEYS]
+                              + [T.StructField(m, T.DoubleType()) for m in self.months])
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _lines_of(self, merges: list[str]) -> DataFrame:
+        return self.spark.read.schema(LEDGER).parquet(f"{self.path}/merged_lines").filter(F.col("merge").isin(merges))
+
+    def _unmerged(self, lines: DataFrame, commits: list) -> DataFrame:
+        """``lines`` without those in the ledger.
+
+        Copies of a line share its month, so only the delivery's months are
+        read.  The ids of a small delivery go to the ledger's files, which
+        then need no shuffle.
+        """
+        sizes = {r["date_block_num"]: r["count"] for r in lines.groupBy("date_block_num").count().collect()}
+        seen = (self._lines_of([c["merge"] for c in commits])
+                .filter(F.col("date_block_num").isin(list(sizes))).select(*LINE_KEY))
+        if sum(sizes.values()) <= BROADCAST_ROW_LIMIT:
+            seen = seen.join(F.broadcast(lines.select(*LINE_KEY)), LINE_KEY, "left_semi")
+        return lines.join(seen, LINE_KEY, "left_anti")
 
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Add the valid lines of ``delivery`` not merged before; return the committed history."""
         commits = self._commits()
-        lines = hist.valid_lines(delivery, self.cfg).select(
-            "line_id", "shop_id", "item_id", "date_block_num", "item_cnt_day")
-        ledger = self._ledger(commits)
-        if ledger is not None:
-            # Copies of a line share its month, so only the ledger months the
-            # delivery touches can hold its ids; the ledger is partitioned by
-            # month, and the filter prunes the rest before the anti-join.
-            months = [r[0] for r in lines.select("date_block_num").distinct().collect()]
-            seen = ledger.filter(F.col("date_block_num").isin(months)).select("line_id", "date_block_num")
-            lines = lines.join(seen, ["line_id", "date_block_num"], "left_anti")
-        version = (commits[-1]["version"] if commits else 0) + 1
-        folder = f"{version}-{uuid.uuid4().hex}"
-        base = f"{self.path}/versions/{folder}"
-        lines.write.partitionBy("date_block_num").parquet(f"{base}/merged_lines")
-        added_lines = self._read_lines(folder)
-        added = added_lines.count()
-        if added == 0 and commits:
-            return self.history()
-        delta = hist.monthly_pivot(added_lines, self.cfg)
-        merged = (self.history().unionByName(delta).groupBy(*hist.PAIR_KEYS)
-                  .agg(*[F.sum(m).alias(m) for m in self.months]))
-        merged.write.parquet(f"{base}/history")
-        marker = self.spark.createDataFrame([(folder, added)], COMMIT).withColumn("version", F.lit(version))
-        marker.write.mode("append").partitionBy("version").parquet(f"{self.path}/commits")
+        lines = hist.valid_lines(delivery, self.cfg).select(*LINE_KEY, *hist.PAIR_KEYS, "item_cnt_day")
+        if commits:
+            lines, bucket_count = self._unmerged(lines, commits), commits[0]["bucket_count"]
+        else:
+            bucket_count = self.bucket_count or max(FEWEST_BUCKETS, -(-delivery.count() // ROWS_PER_BUCKET))
+        version = len(commits) + 1
+        merge = f"{version}-{uuid.uuid4().hex}"
+        # Rebalancing gives each month files of a good size, however many tasks or lines it has.
+        (lines.hint("rebalance", F.col("date_block_num"))
+         .write.partitionBy("date_block_num").parquet(f"{self.path}/merged_lines/merge={merge}"))
+        new = self._lines_of([merge])
+        touched = {r["bucket"]: r["count"] for r in new.groupBy(_bucket(bucket_count)).count().collect()}
+        if touched:
+            folders = self._folders(commits)
+            stored = self._read_history([folders[b] for b in sorted(touched) if b in folders])
+            # The lines are summed before they meet the stored rows, so a pair with very many lines is one row by then.
+            # Spark deals rows by the same hash as the buckets, so each task writes one bucket.
+            merged = (stored.unionByName(hist.monthly_pivot(new, self.cfg)).repartition(bucket_count, *hist.PAIR_KEYS)
+                      .groupBy(*hist.PAIR_KEYS).agg(*[F.sum(m).alias(m) for m in self.months]))
+            merged.withColumn("bucket", _bucket(bucket_count)) \
+                .write.partitionBy("bucket").parquet(f"{self.path}/history/{merge}")
+            marker = self.spark.createDataFrame(
+                [(merge, sum(touched.values()), bucket_count, sorted(touched))], COMMIT)
+            marker.withColumn("version", F.lit(version)) \
+                .write.mode("append").partitionBy("version").parquet(f"{self.path}/commits")
         return self.history()
+
+
+def _bucket(count: int) -> Column:
+    return F.pmod(F.hash(*hist.PAIR_KEYS), F.lit(count)).alias("bucket")

@@ -8,10 +8,20 @@ id, to a change log.  The current table is the last logged row of each key.
 Appending never rewrites earlier output, and a batch replayed after a
 restart logs identical rows under the same id, so a stop and restart from
 the checkpoint gives the same final table and counts no line twice.
+
+When the log has as many rows as the last snapshot of the table, a run ends by
+taking a new snapshot, and later batches start a new log.  Readers take the
+last complete snapshot and the log after it, so reading costs about the
+table's size, however many batches there were.  Layout under the store folder:
+
+* ``snapshots/<n>-<id>``: the table after batch ``n``;
+* ``changes/<snapshot>/batch_id=<b>``: the groups that batch ``b`` changed, by the snapshot they follow.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +29,10 @@ from demandcast import schemas
 from demandcast.config import DEFAULT_HISTORY, HistoryConfig, month_column
 from demandcast.operators import history as hist
 from demandcast.operators.quality import month_start
+from demandcast.storage import SUCCESS, exists, visible_names
 
 TOTAL_KEYS = ["shop_id", "item_id", "date_block_num"]
+TOTALS = ["item_cnt_month", "lines"]
 
 
 def read_sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,11 +70,26 @@ def _log_batch(changes: str):
     return write
 
 
+# Names the log that precedes the first snapshot.
+START = "start"
+
+
+def last_snapshot(spark: SparkSession, store: str) -> str:
+    """Name of the last complete snapshot, ``START`` without one."""
+    taken = sorted(visible_names(spark, f"{store}/snapshots"), key=_batch_of, reverse=True)
+    return next((name for name in taken if exists(spark, f"{store}/snapshots/{name}/{SUCCESS}")), START)
+
+
+def _batch_of(snapshot: str) -> int:
+    return -1 if snapshot == START else int(snapshot.split("-")[0])
+
+
 def run_update_stream(aggregated: DataFrame, store: str, name: str) -> None:
     """Run ``aggregated`` over everything available now, logging changed groups under ``store``."""
+    changes = f"{store}/changes/{last_snapshot(aggregated.sparkSession, store)}"
     query = (aggregated.writeStream.queryName(name).outputMode("update")
              .option("checkpointLocation", f"{store}/_checkpoint")
-             .foreachBatch(_log_batch(f"{store}/changes"))
+             .foreachBatch(_log_batch(changes))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -77,18 +104,47 @@ def run_append_stream(lines: DataFrame, path: str, checkpoint: str, name: str) -
 
 def current_table(spark: SparkSession, store: str, keys: list[str], values: list[str]) -> DataFrame:
     """The last logged row of every key: the table as of the latest finished batch."""
-    log = spark.read.parquet(f"{store}/changes")
+    snapshot = last_snapshot(spark, store)
+    changes = f"{store}/changes/{snapshot}"
+    if snapshot == START:
+        log = spark.read.parquet(changes)
+    else:
+        table = spark.read.parquet(f"{store}/snapshots/{snapshot}")
+        if not visible_names(spark, changes):
+            return table
+        log = table.withColumn("batch_id", F.lit(_batch_of(snapshot))).unionByName(spark.read.parquet(changes))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
 
 
+def compact(spark: SparkSession, store: str, keys: list[str], values: list[str]) -> None:
+    """Take a snapshot if the log since the last one has at least as many rows as that one.
+
+    All snapshots together thus cost no more than a few times what the log
+    did.  Call it between runs of the stream, never during one.
+    """
+    snapshot = last_snapshot(spark, store)
+    if not visible_names(spark, f"{store}/changes/{snapshot}"):
+        return
+    log = spark.read.parquet(f"{store}/changes/{snapshot}").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("batch_id").alias("last")).first()
+    if snapshot == START or log["rows"] >= spark.read.parquet(f"{store}/snapshots/{snapshot}").count():
+        current_table(spark, store, keys, values).write.parquet(f"{store}/snapshots/{log['last']}-{uuid.uuid4().hex}")
+
+
+def _maintain(spark: SparkSession, aggregated: DataFrame, store: str, name: str, keys: list[str],
+              values: list[str]) -> DataFrame:
+    run_update_stream(aggregated, store, name)
+    compact(spark, store, keys, values)
+    return current_table(spark, store, keys, values)
+
+
 def maintain_monthly_totals(spark: SparkSession, source: str, store: str,
                             max_files_per_trigger: int | None = None,
                             cfg: HistoryConfig = DEFAULT_HISTORY) -> DataFrame:
     """Process the lines available under ``source`` and return the current monthly totals."""
     lines = unique_valid_lines(read_sales_stream(spark, source, max_files_per_trigger), cfg)
-    run_update_stream(streaming_totals(lines), store, "monthly_totals")
-    return current_table(spark, store, TOTAL_KEYS, ["item_cnt_month", "lines"])
+    return _maintain(spark, streaming_totals(lines), store, "monthly_totals", TOTAL_KEYS, TOTALS)
 
 
 def maintain_monthly_pivot(spark: SparkSession, source: str, store: str,
@@ -96,8 +152,8 @@ def maintain_monthly_pivot(spark: SparkSession, source: str, store: str,
                            cfg: HistoryConfig = DEFAULT_HISTORY) -> DataFrame:
     """Process the lines available under ``source`` and return the current wide history."""
     lines = unique_valid_lines(read_sales_stream(spark, source, max_files_per_trigger), cfg)
-    run_update_stream(streaming_pivot(lines, cfg), store, "monthly_pivot")
-    return current_table(spark, store, hist.PAIR_KEYS, [month_column(m) for m in cfg.months])
+    return _maintain(spark, streaming_pivot(lines, cfg), store, "monthly_pivot", hist.PAIR_KEYS,
+                     [month_column(m) for m in cfg.months])
 
 
 def maintain_closed_month_totals(spark: SparkSession, source: str, store: str,
@@ -110,10 +166,10 @@ def maintain_closed_month_totals(spark: SparkSession, source: str, store: str,
     depend on arrival order.  Lines recorded later go to a side output at
     ``store/late_lines``.  Returns the totals and the side output.
     """
-    lines = unique_valid_lines(read_sales_stream(spark, source, max_files_per_trigger), cfg)
     on_time = F.col("loaded_at") < month_close(cfg, grace_days)
-    run_update_stream(streaming_totals(lines.filter(on_time)), store, "closed_month_totals")
-    late = unique_valid_lines(read_sales_stream(spark, source, max_files_per_trigger), cfg).filter(~on_time)
+    # Copies of a line are alike, so each stream remembers only the ids of its own side.
+    counted = unique_valid_lines(read_sales_stream(spark, source, max_files_per_trigger).filter(on_time), cfg)
+    totals = _maintain(spark, streaming_totals(counted), store, "closed_month_totals", TOTAL_KEYS, TOTALS)
+    late = unique_valid_lines(read_sales_stream(spark, source, max_files_per_trigger).filter(~on_time), cfg)
     run_append_stream(late, f"{store}/late_lines", f"{store}/_late_checkpoint", "late_lines")
-    return (current_table(spark, store, TOTAL_KEYS, ["item_cnt_month", "lines"]),
-            spark.read.schema(schemas.SALES).parquet(f"{store}/late_lines"))
+    return totals, spark.read.schema(schemas.SALES).parquet(f"{store}/late_lines")

@@ -96,12 +96,55 @@ def test_history_store_rerun_after_stopped_merge(spark):
     sales = spark.createDataFrame(rows, schemas.SALES)
     store = HistoryStore(spark, f"{root}/h", CFG)
     store.merge(sales.filter("line_id <= 3"))
-    # A merge that stopped after writing its version folder but before its commit marker.
-    stray = f"{root}/h/versions/2-stopped"
+    # A merge that stopped after writing its folders but before its commit marker.
     sales.filter("line_id > 3").select("line_id", "shop_id", "item_id", "item_cnt_day", "date_block_num") \
-        .write.partitionBy("date_block_num").parquet(f"{stray}/merged_lines")
+        .write.partitionBy("date_block_num").parquet(f"{root}/h/merged_lines/merge=2-stopped")
+    store.history().write.parquet(f"{root}/h/history/2-stopped/bucket=0")
     assert store.version() == 1
     merged = store.merge(sales.filter("line_id > 3"))
     want = hist.monthly_pivot(hist.valid_lines(sales, CFG), CFG)
     assert sorted(merged.collect()) == sorted(want.select(*merged.columns).collect())
     assert store.version() == 2
+
+
+def test_small_delivery_rewrites_only_its_buckets(spark):
+    root = tempfile.mkdtemp(prefix="store-test-")
+    # One line for each of 60 made-up pairs; the second delivery adds a line to one old pair.
+    t = dt.datetime(2013, 1, 2)
+    rows = [(n, "02.01.2013", 0, n % 4, n, 5.0, 1.0, t) for n in range(60)]
+    late = [(100, "02.02.2013", 1, 3, 7, 5.0, 2.0, t), rows[7]]
+    store = HistoryStore(spark, f"{root}/h", CFG, bucket_count=8)
+    store.merge(spark.createDataFrame(rows, schemas.SALES))
+    before = store.bucket_folders()
+    merged = store.merge(spark.createDataFrame(late, schemas.SALES))
+    after = store.bucket_folders()
+    assert len(before) == 8 and sum(before[b] != after[b] for b in after) == 1
+    want = hist.monthly_pivot(hist.valid_lines(spark.createDataFrame(rows + late, schemas.SALES), CFG), CFG)
+    assert sorted(merged.collect()) == sorted(want.select(*merged.columns).collect())
+
+
+def test_history_store_without_valid_lines_stays_empty(spark):
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="store-test-") + "/h", CFG)
+    assert store.merge(spark.createDataFrame([], schemas.SALES)).count() == 0
+    assert store.version() == 0
+    assert store.merge(spark.createDataFrame(_rows(), schemas.SALES)).count() == 4
+
+
+def test_current_totals_are_read_from_a_snapshot_and_the_log_after_it(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    rows = _rows()
+    many = [(100 + n, "02.01.2013", 0, 5, n, 5.0, 1.0, dt.datetime(2013, 1, 2)) for n in range(20)]
+    deliveries = [rows[:4] + many, rows[4:], rows[:1] + [(9, "05.01.2013", 0, 1, 10, 5.0, 1.0, dt.datetime(2013, 1, 5))]]
+    snapshots = []
+    for n, delivery in enumerate(deliveries):
+        spark.createDataFrame(delivery, schemas.SALES).coalesce(1).write.parquet(f"{root}/src/part{n}")
+        got = totals.maintain_monthly_totals(spark, f"{root}/src/*", f"{root}/store")
+        snapshots.append(totals.last_snapshot(spark, f"{root}/store"))
+        so_far = [row for part in deliveries[:n + 1] for row in part]
+        assert sorted(tuple(r) for r in got.collect()) == _batch_totals(spark, so_far)
+    # The later deliveries changed few of the keys, so they stay in the log.
+    assert snapshots[0] != totals.START and len(set(snapshots)) == 1
+    # A snapshot that a stopped run left incomplete is not read.
+    got.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(f"{root}/store/snapshots/99-stopped")
+    assert totals.last_snapshot(spark, f"{root}/store") == snapshots[0]
