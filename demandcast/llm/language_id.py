@@ -7,27 +7,30 @@ probability and back-off weight beside it.  A text belongs to the language
 that spells it with the fewest bits per letter.
 
 A text that even its best language spells much worse than that language's own
-texts is rejected.  The limits come from labelled texts that the models were
-not trained on: a rejected text costs its best model as much as a foreign
-language does.
+texts is rejected.  The limits come from all labelled texts, of any length,
+that the models were not trained on: a rejected text costs its best model as
+much as a foreign language does.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandcast.llm.text import held_out, letters, per_text, segment, table
+from demandcast.llm.text import held_out, letters, per_text, segment, table, text_slice
 
 ORDER = 4
 DISCOUNT = 0.75
 UNKNOWN = "und"
 # Letters that a text is taken to hold besides its own when its cost is held against the limit, at the usual cost.
 STEADY_LETTERS = 40
+# Steps per nat in which texts are counted by cost, and the share of a language's own texts that its limit never rejects.
+COST_STEPS = 200
+KEPT = 0.999
 
 RESULT = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
                        T.StructField("cross_entropy", T.DoubleType()), T.StructField("rejected", T.BooleanType())])
@@ -131,6 +134,11 @@ def costs(models: LanguageModels, texts: list[str]) -> tuple[np.ndarray, np.ndar
     return spent / np.maximum(np.diff(starts), 1)[:, None], np.where(sizes > 0, np.diff(starts), 0)
 
 
+def _steady(cost: np.ndarray, sizes: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Costs as they are held against the limits: those of short texts are drawn towards the usual ones."""
+    return (cost * sizes + usual * STEADY_LETTERS) / (sizes + STEADY_LETTERS)
+
+
 def calibrate(models: LanguageModels, texts: dict[str, list[str]]) -> LanguageModels:
     """Set the limits from texts that the models have not seen.
 
@@ -145,21 +153,25 @@ def calibrate(models: LanguageModels, texts: dict[str, list[str]]) -> LanguageMo
         if not len(own):
             continue
         usual[column] = np.median(own)
-        steady = (own * sizes + usual[column] * STEADY_LETTERS) / (sizes + STEADY_LETTERS)
+        steady = _steady(own, sizes, usual[column])
         others = [t for other, part in texts.items() if other != lang for t in part]
         foreign, sizes = costs(models, others or [""])
         foreign = foreign[sizes > 0, column]
         other = np.median(foreign) if len(foreign) else 2 * usual[column]
-        limits[column] = max(other, np.quantile(steady, 0.999))
-    return LanguageModels(models.languages, models.keys, models.log_p, models.back_off, models.floor, usual, limits)
+        limits[column] = max(other, np.quantile(steady, KEPT))
+    return replace(models, usual=usual, limits=limits)
+
+
+def _learnt(part: list) -> list:
+    """Those of a language's texts that are learnt: all but every fifth, which sets the limits."""
+    return [x for i, x in enumerate(part) if i % 5 != 4 or len(part) < 5]
 
 
 def fit(texts: dict[str, list[str]]) -> LanguageModels:
     """Models and limits from texts by language; every fifth text sets the limits, the rest are learnt."""
     if not texts:
         return LanguageModels((), [], [], [], *[np.zeros(0)] * 3)
-    learnt = {lang: [t for i, t in enumerate(part) if i % 5 != 4 or len(part) < 5] for lang, part in texts.items()}
-    return calibrate(estimate(learnt), {lang: part[4::5] or part for lang, part in texts.items()})
+    return calibrate(estimate({lang: _learnt(part) for lang, part in texts.items()}), {lang: part[4::5] or part for lang, part in texts.items()})
 
 
 def identify(spark: SparkSession, models: LanguageModels, text: Column) -> Column:
@@ -179,19 +191,60 @@ def identify(spark: SparkSession, models: LanguageModels, text: Column) -> Colum
         best = cost.argmin(1)
         lowest = cost.min(1)
         score = 1 / np.exp(-(cost - lowest[:, None]) * np.minimum(sizes, 100)[:, None]).sum(1)
-        steady = (lowest * sizes + m.usual[best] * STEADY_LETTERS) / (sizes + STEADY_LETTERS)
+        steady = _steady(lowest, sizes, m.usual[best])
         return [[m.languages[b] if n else UNKNOWN for b, n in zip(best, sizes)], np.where(sizes > 0, score, 0),
                 np.where(sizes > 0, lowest, 0), (steady > m.limits[best]) | (sizes == 0)]
 
     return per_text(predict, RESULT)(text)
 
 
+def limits_of_all(documents: DataFrame, models: LanguageModels) -> LanguageModels:
+    """``models`` with limits from every one of ``documents``, by the rule of ``calibrate``.
+
+    One pass counts the documents by language model, cost and whether the
+    model is that of their own ``lang``, so what reaches the driver does not
+    grow with them.  A language without a document here keeps its limit.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(models)
+    names = [f"model_{i}" for i in range(len(models.languages))]
+
+    def measure(texts: list[str]) -> list[np.ndarray]:
+        cost, sizes = costs(shared.value, texts)
+        # Rounded up, so that a limit at a step rejects no text counted there.
+        steps = np.ceil(_steady(cost, sizes[:, None], shared.value.usual) * COST_STEPS).astype(np.int32)
+        steps[sizes == 0] = -1
+        return list(steps.T)
+
+    measured = per_text(measure, T.StructType([T.StructField(name, T.IntegerType()) for name in names]))
+    counted = (documents.where(F.col("lang").isNotNull()).select("lang", measured(F.col("text")).alias("steps"))
+               .select("lang", F.posexplode(F.array(*[F.col("steps")[name] for name in names])).alias("model", "step"))
+               .where(F.col("step") >= 0)
+               .groupBy("model", (F.col("lang") == F.array(*map(F.lit, models.languages))[F.col("model")]).alias("own"), "step")
+               .count().collect())
+    limits = models.limits.copy()
+    for model in range(len(names)):
+        own, foreign = ([(r["step"], r["count"]) for r in counted if r["model"] == model and r["own"] == side]
+                        for side in (True, False))
+        if own:
+            other = _quantile(foreign, 0.5) if foreign else 2 * models.usual[model]
+            limits[model] = max(other, _quantile(own, KEPT))
+    return replace(models, limits=limits)
+
+
+def _quantile(counts: list[tuple[int, int]], share: float) -> float:
+    """The lowest cost that at least ``share`` of the texts do not exceed, from pairs of step and number."""
+    steps, numbers = np.array(sorted(counts)).T
+    upto = np.cumsum(numbers)
+    return steps[np.searchsorted(upto, share * upto[-1])] / COST_STEPS
+
+
 def fit_on_documents(documents: DataFrame, per_language: int = 1000, max_chars: int = 20_000) -> LanguageModels:
-    """Fit on at most ``per_language`` documents of each language, of up to ``max_chars`` characters.
+    """Learn from at most ``per_language`` documents of each language; all others set the limits.
 
-    Takes the documents whose ``doc_id`` has the smallest hashes, so that reruns agree.
+    Takes the documents whose ``doc_id`` has the smallest hashes, so that
+    reruns agree, and of longer texts ``max_chars`` characters in a row.
     """
-    usable = documents.where(F.col("lang").isNotNull() & F.length("text").between(1, max_chars))
+    usable = documents.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     # Of a common language, only about twice the wanted number, those of smallest hash, go on to be ranked in one task.
     sizes = usable.groupBy("lang").agg((2.0 * per_language / F.count(F.lit(1))).alias("share"))
     hashed = F.xxhash64("doc_id")
@@ -199,12 +252,19 @@ def fit_on_documents(documents: DataFrame, per_language: int = 1000, max_chars:
               .where(hashed / F.lit(2.0 ** 64) + 0.5 <= F.col("share")))
     picked = (ranked.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(hashed, "doc_id")))
               .where(F.col("place") <= per_language).select("lang", "doc_id").distinct())
-    rows = (usable.select("lang", "doc_id", "text").join(F.broadcast(picked), ["lang", "doc_id"])
+    rows = (usable.select("lang", "doc_id", text_slice("text", "doc_id", max_chars).alias("text"))
+            .join(F.broadcast(picked), ["lang", "doc_id"])
             .groupBy("lang", "doc_id").agg(F.min("text").alias("text")).orderBy("lang", "doc_id").collect())
-    texts: dict[str, list[str]] = {}
+    by_language: dict[str, list] = {}
     for row in rows:
-        texts.setdefault(row["lang"], []).append(row["text"])
-    return fit({lang: part for lang, part in texts.items() if any(map(str.isalpha, "".join(part)))})
+        by_language.setdefault(row["lang"], []).append(row)
+    by_language = {lang: part for lang, part in by_language.items() if any(map(str.isalpha, "".join(r["text"] for r in part)))}
+    models = fit({lang: [r["text"] for r in part] for lang, part in by_language.items()})
+    if not by_language:
+        return models
+    learnt = documents.sparkSession.createDataFrame(
+        [(r["doc_id"],) for part in by_language.values() for r in _learnt(part)], T.StructType([documents.schema["doc_id"]]))
+    return limits_of_all(documents.join(F.broadcast(learnt), "doc_id", "left_anti"), models)
 
 
 def label_documents(spark: SparkSession, folder: str) -> DataFrame:

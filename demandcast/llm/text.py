@@ -106,6 +106,12 @@ def held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
+def text_slice(text: str, key: str, chars: int) -> Column:
+    """``text``, or of a longer one ``chars`` characters in a row, from a place that a hash of ``key`` picks."""
+    places = F.greatest(F.length(text) - chars, F.lit(0)) + 1
+    return F.substr(F.col(text), (F.pmod(F.xxhash64(key), places) + 1).cast("int"), F.lit(chars))
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int,
                    classes: tuple = (0, 1)) -> list[tuple[str, int]]:
     """At most ``per_class`` texts of each class, for a classifier that is fitted on the driver.

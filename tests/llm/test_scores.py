@@ -144,6 +144,37 @@ def test_languages_of_odd_texts(spark, random, plain_words):
     assert {r["lang_pred"] for r in scored(spark, language_id.identify(spark, none, F.col("text")))} == {"und"}
 
 
+def test_language_limits_cover_all_labelled_texts(spark, random, plain_words):
+    # Two made-up languages; one is written in texts longer than what is learnt of a text, under a column that clashes.
+    one = invented(plain_words, random, 90, 30) + ["…", None]
+    two = [t.replace("o", "ø").replace("a", "å") for t in invented(plain_words, random, 60, 400)]
+    rows = [(i, t, "one", 0) for i, t in enumerate(one)] + [(1000 + i, t, "two", 0) for i, t in enumerate(two)]
+    documents = spark.createDataFrame(rows + [(5000, "ba lo", None, 0)], "doc_id long, text string, lang string, model int")
+    models = language_id.fit_on_documents(documents, per_language=20, max_chars=500)
+    assert models.languages == ("one", "two")
+    found = documents.select("lang", language_id.identify(spark, models, F.col("text")).alias("r")).select("lang", "r.*").toPandas()
+    named = found[found["lang"].notna() & (found["lang_pred"] != "und")]
+    assert (named["lang"] == named["lang_pred"]).all() and not named["rejected"].any()
+
+    # The limits equal those of a plain version over the same texts.
+    exact = language_id.limits_of_all(documents, models).limits
+    for column, (own, foreign) in enumerate([(one, two), (two, one)]):
+        steady = []
+        for texts in (own, foreign):
+            cost, sizes = language_id.costs(models, [t or "" for t in texts])
+            cost, sizes = cost[sizes > 0, column], sizes[sizes > 0]
+            steady.append((cost * sizes + models.usual[column] * 40) / (sizes + 40))
+        want = max(steady[0].max(), np.quantile(steady[1], 0.5, method="inverted_cdf"))
+        assert want <= exact[column] + 1e-9 and exact[column] - want <= 1 / language_id.COST_STEPS
+
+
+def test_languages_of_an_empty_table(spark):
+    documents = spark.createDataFrame([], "doc_id long, text string, lang string")
+    models = language_id.fit_on_documents(documents)
+    assert models.languages == ()
+    assert documents.select(language_id.identify(spark, models, F.col("text"))).count() == 0
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
