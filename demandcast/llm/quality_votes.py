@@ -117,7 +117,7 @@ def quality(spark: SparkSession, model: VoteModel, text: Column) -> Column:
 
 def fit_on_labels(documents: DataFrame, labels: DataFrame, per_class: int = 1500,
                   max_chars: int = 20_000) -> VoteModel:
-    """Fit on at most ``per_class`` good and as many bad documents of up to ``max_chars`` characters."""
+    """Fit on at most ``per_class`` good and as many bad documents, and on ``max_chars`` characters of a longer one."""
     prior = labels.where(F.col("quality").isin(0, 1)).agg(F.avg("quality")).first()[0]
     return fit(labelled_texts(documents, labels, "quality", per_class, max_chars), 0.5 if prior is None else prior)
 

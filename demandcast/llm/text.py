@@ -119,7 +119,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_clas
     Picks the labelled ``doc_id`` values with the smallest hashes, so that
     reruns agree.  Where a ``doc_id`` has several labels, the largest holds;
     where it has several texts, the first in code-point order stands for it.
-    Texts of more than ``max_chars`` characters are not learnt from.
+    Of a text of more than ``max_chars`` characters, so many in a row are
+    learnt from, picked by ``text_slice`` with the text itself as key.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(*classes)) \
         .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
@@ -127,7 +128,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_clas
     for value in classes:
         part = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         picked = part if picked is None else picked.unionByName(part)
-    rows = (documents.select("doc_id", "text").where(F.length("text").between(1, max_chars))
+    rows = (documents.where(F.length("text") > 0).select("doc_id", text_slice("text", "text", max_chars).alias("text"))
             .join(F.broadcast(picked), "doc_id")
             .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label"))
             .orderBy("doc_id").collect())

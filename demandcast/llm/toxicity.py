@@ -1,16 +1,17 @@
 """Toxicity scores from character n-gram vectors.
 
-A word is the mean of the vectors of its character n-grams, and a window of
-words the mean of its words; a linear softmax over that mean tells whether
-the window is toxic.  Vectors and softmax are trained together.  A
-misspelling or an inflected form never seen in training shares most n-grams
-with the forms that were, and so shares their vectors.
+A word is the mean of the vectors of its character n-grams, and a text the
+mean of its worst words; a linear softmax over that mean tells whether the
+text is toxic.  Vectors and softmax are trained together.  A misspelling or an
+inflected form never seen in training shares most n-grams with the forms that
+were, and so shares their vectors.
 
 Labels mark whole documents, of which often only a few words are toxic.  So
-a document is as toxic as its worst window, and training goes on with those
-windows of the toxic documents that look worst to the model so far.
+training goes on with those words of the toxic documents that look worst to
+the model so far.  Clean documents hold a stray bad-looking word now and then,
+toxic ones several, so a text is scored by more of its words the longer it is.
 
-The more windows a clean document has, the worse its worst one is by chance.
+The more words a clean document has, the worse its worst ones are by chance.
 So where toxic begins depends on a document's length.  It is set from the
 scores of all labelled documents, not only of the few that are trained on.
 """
@@ -20,20 +21,23 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandcast.llm.text import held_out, labelled_texts, letters, per_text, segment, table, text_slices
+from demandcast.llm.text import held_out, labelled_texts, letters, per_text, segment, table, text_slice, text_slices
 
 # Predicted toxic from this score on.
 TOXIC_FROM = 0.3
 
 NGRAMS = (3, 4, 5)
 BUCKET_BITS = 18
-WINDOW_WORDS = 3
 DIMENSIONS = 4
 
+# A text of n words is scored by its worst ones, this many times the square root of n.
+WORST_WORDS = 0.2
+
 # Pull of every vector towards zero, as a share of it added to its gradient.
 DECAY = 1e-6
 
@@ -92,31 +96,30 @@ def _words_and_ngrams(symbols: np.ndarray):
     return word_starts, found
 
 
-def _windows(word_starts: np.ndarray, text_starts: np.ndarray):
-    """Where each window starts among the words, and where each text starts among the windows."""
-    first_word = np.searchsorted(word_starts, text_starts)
-    within = np.arange(len(word_starts)) - np.repeat(first_word[:-1], np.diff(first_word))
-    window_starts = np.flatnonzero(within % WINDOW_WORDS == 0)
-    return (np.append(window_starts, len(word_starts)), np.searchsorted(window_starts, first_word))
-
-
-def window_logits(weights: np.ndarray, symbols: np.ndarray, text_starts: np.ndarray):
-    """How toxic each window is, before the bias, and where each text starts among the windows."""
+def word_logits(weights: np.ndarray, symbols: np.ndarray, text_starts: np.ndarray):
+    """How toxic each word is, before the bias, and where each text starts among the words."""
     word_starts, found = _words_and_ngrams(symbols)
     total, count = np.zeros(len(symbols), np.float32), np.zeros(len(symbols), np.int32)
     for bucket, whole in found:
         total += weights[bucket] * whole
         count += whole
     ends = np.append(word_starts, len(symbols))
-    per_word = segment(np.add, total, ends) / np.maximum(segment(np.add, count, ends), 1)
-    window_starts, first_window = _windows(word_starts, text_starts)
-    return segment(np.add, per_word, window_starts) / np.diff(window_starts), first_window
+    by_word = segment(np.add, total, ends) / np.maximum(segment(np.add, count, ends), 1)
+    return by_word, np.searchsorted(word_starts, text_starts)
+
 
+def worst_words(by_word: np.ndarray, first_word: np.ndarray) -> np.ndarray:
+    """The mean over each text's most toxic words; 0 where it has no word."""
+    sizes = np.diff(first_word)
+    order = np.lexsort((-by_word, np.repeat(np.arange(len(sizes)), sizes)))
+    most = np.ceil(WORST_WORDS * np.sqrt(sizes))
+    counts = np.arange(len(by_word)) - np.repeat(first_word[:-1], sizes) < np.repeat(most, sizes)
+    return segment(np.add, by_word[order] * counts, first_word) / np.maximum(most, 1)
 
-def worst_windows(model: ToxicityModel, texts: list[str]) -> np.ndarray:
-    """The logit of each text's most toxic window; the bias alone where a text has no word."""
-    by_window, first_window = window_logits(model.weights, *letters(texts))
-    return segment(np.maximum, by_window, first_window) + model.bias
+
+def text_logits(model: ToxicityModel, texts: list[str]) -> np.ndarray:
+    """The logit of each text's worst words; the bias alone where a text has no word."""
+    return worst_words(*word_logits(model.weights, *letters(texts))) + model.bias
 
 
 def _doublings(texts: list[str]) -> np.ndarray:
@@ -187,13 +190,10 @@ def _first_weights(texts: list[str], toxic: np.ndarray, learnt: np.ndarray) -> n
     return np.sign(surplus) * np.maximum(np.abs(surplus) - 1.5, 0)
 
 
-def _train(windows: list[list[str]], toxic: np.ndarray, vectors: np.ndarray, softmax: np.ndarray,
-           bias: np.ndarray, steps: int) -> None:
-    """Train n-gram vectors and softmax jointly, in place, on windows of words."""
-    vocabulary = {word: i for i, word in enumerate(dict.fromkeys(w for window in windows for w in window))}
-    word_ids = np.fromiter((vocabulary[w] for window in windows for w in window), np.int64)
-    in_windows = _Means(word_ids, np.cumsum([0, *map(len, windows)]), len(vocabulary))
-    symbols = np.frombuffer(("\0" + "\0".join(vocabulary) + "\0").encode("utf-16-le", "surrogatepass"), "<u2")
+def _train(words: list[str], uses: np.ndarray, vectors: np.ndarray, softmax: np.ndarray, bias: np.ndarray,
+           steps: int) -> None:
+    """Train n-gram vectors and softmax jointly, in place, on words and how often clean and toxic texts use them."""
+    symbols = np.frombuffer(("\0" + "\0".join(words) + "\0").encode("utf-16-le", "surrogatepass"), "<u2")
     word_starts, found = _words_and_ngrams(symbols)
     whole = np.stack([w for _, w in found], 1)
     used, ngram_ids = np.unique(np.stack([b for b, _ in found], 1)[whole], return_inverse=True)
@@ -202,22 +202,22 @@ def _train(windows: list[list[str]], toxic: np.ndarray, vectors: np.ndarray, sof
 
     own = vectors[:, used]
     step = _adam([own, softmax, bias], RATE)
-    truth = np.stack([~toxic, toxic]).astype(np.float32)
-    weight = (truth / truth.sum(1, keepdims=True) / 2).sum(0)
+    # Both classes weigh the same.
+    share = (uses / uses.sum(1, keepdims=True) / 2).astype(np.float32)
     for _ in range(steps):
-        x = in_windows.of(in_words.of(own))
+        x = in_words.of(own)
         logits = softmax @ x + bias[:, None]
         chance = np.exp(logits - logits.max(0))
-        error = ((chance / chance.sum(0) - truth) * weight).astype(np.float32)
-        step([in_words.back(in_windows.back(softmax.T @ error)) + DECAY * own, error @ x.T, error.sum(1)])
+        error = (chance / chance.sum(0) * share.sum(0) - share).astype(np.float32)
+        step([in_words.back(softmax.T @ error) + DECAY * own, error @ x.T, error.sum(1)])
     vectors[:, used] = own
 
 
-def fit(examples: list[tuple[str, int]], steps: int = 15, rounds: int = 2, seed: int = 7) -> ToxicityModel:
+def fit(examples: list[tuple[str, int]], steps: int = 15, rounds: int = 3, seed: int = 7) -> ToxicityModel:
     """Train on (text, 1 if toxic else 0).  Without both classes, every text scores as clean.
 
-    Each round trains on all windows of clean texts and on those of toxic
-    texts that look worst to the model so far.
+    Each round trains on all words of clean texts and on those of toxic texts
+    that look worst to the model so far.
     """
     examples = [(text, label) for text, label in examples if any(map(str.isalpha, text))]
     truth = np.array([label for _, label in examples], bool)
@@ -226,9 +226,11 @@ def fit(examples: list[tuple[str, int]], steps: int = 15, rounds: int = 2, seed:
     texts = [text for text, _ in examples]
     symbols, text_starts = letters(texts)
     word_starts = np.flatnonzero((symbols[1:] != 0) & (symbols[:-1] == 0)) + 1
-    window_starts, first_window = _windows(word_starts, text_starts)
-    spelled = symbols[word_starts[0]:].astype("<u2").tobytes().decode("utf-16-le", "surrogatepass").split("\0")
-    text_of = np.repeat(np.arange(len(truth)), np.diff(first_window))
+    first_word = np.searchsorted(word_starts, text_starts)
+    spelled = symbols[1:-1].astype("<u2").tobytes().decode("utf-16-le", "surrogatepass").split("\0")
+    vocabulary = {word: i for i, word in enumerate(dict.fromkeys(spelled))}
+    names, word_ids = list(vocabulary), np.fromiter((vocabulary[word] for word in spelled), np.int64)
+    text_of = np.repeat(np.arange(len(truth)), np.diff(first_word))
     random = np.random.default_rng(seed)
     learnt = _learnt(truth)
     vectors = random.normal(0, 0.01, (DIMENSIONS, 1 << BUCKET_BITS)).astype(np.float32)
@@ -237,14 +239,15 @@ def fit(examples: list[tuple[str, int]], steps: int = 15, rounds: int = 2, seed:
     softmax[:, 0] = -0.5, 0.5
     for turn in range(rounds + 1):
         weights = (softmax[1] - softmax[0]) @ vectors
-        by_window = np.concatenate([window_logits(weights, *letters(part))[0] for part in text_slices(texts)])
-        worst = segment(np.maximum, by_window, first_window)
+        by_word = np.concatenate([word_logits(weights, *letters(part))[0] for part in text_slices(texts)])
         if turn < rounds:
-            # A toxic text gives its worst windows, up to half-way down to a usual one; a clean text gives all.
-            bad = by_window >= (worst[text_of] + np.median(by_window)) / 2
-            chosen = np.flatnonzero(learnt[text_of] & (bad | ~truth[text_of]))
-            _train([spelled[window_starts[i]:window_starts[i + 1]] for i in chosen], truth[text_of[chosen]],
-                   vectors, softmax, bias, steps)
+            # A toxic text gives its worst words, up to half-way down to a usual one; a clean text gives all.
+            bad = by_word >= (segment(np.maximum, by_word, first_word)[text_of] + np.median(by_word)) / 2
+            uses = np.stack([np.bincount(word_ids[chosen], minlength=len(names))
+                             for chosen in (learnt[text_of] & ~truth[text_of], learnt[text_of] & truth[text_of] & bad)])
+            seen = np.flatnonzero(uses.any(0))
+            _train([names[i] for i in seen], uses[:, seen], vectors, softmax, bias, steps)
+    worst = worst_words(by_word, first_word)
     # Texts not trained on tell where toxic begins: the most toxic ones caught for few clean ones.
     told = ~learnt if len(set(truth[~learnt])) == 2 else np.ones(len(truth), bool)
     bias = float(bias[1] - bias[0])
@@ -264,25 +267,32 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     def score(texts: list[str]) -> list[np.ndarray]:
         m = shared.value
         limit = m.limits[np.searchsorted(m.doublings, _doublings(texts), "right") - 1]
-        above = m.slope * (worst_windows(m, texts) - limit) + np.log(TOXIC_FROM / (1 - TOXIC_FROM))
+        above = m.slope * (text_logits(m, texts) - limit) + np.log(TOXIC_FROM / (1 - TOXIC_FROM))
         chance = 1 / (1 + np.exp(-np.clip(above, -50, 50)))
         return [chance.astype(np.float64), (chance >= TOXIC_FROM).astype(np.int32)]
 
     return per_text(score, SCORE)(text)
 
 
-def _count_logits(documents: DataFrame, labels: DataFrame, model: ToxicityModel, learnt: list[str]) -> np.ndarray:
-    """Rows of ``doublings, step, clean, toxic``: how many labelled texts, but for those ``learnt``, score so at that length."""
-    shared = documents.sparkSession.sparkContext.broadcast((model, frozenset(learnt)))
+def _count_logits(documents: DataFrame, labels: DataFrame, model: ToxicityModel, learnt: list[str], max_chars: int) -> np.ndarray:
+    """Rows of ``doublings, step, clean, toxic``: how many labelled texts score so at that length.
+
+    Texts whose slice of ``max_chars`` characters is among those ``learnt`` don't count.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    # As Spark's xxhash64 gives them.
+    known = np.array([xxhash.xxh64_intdigest(text.encode(), 42) for text in learnt], np.uint64).astype(np.int64)
 
     def measure(texts: list[str]) -> list[np.ndarray]:
-        m, known = shared.value
+        m = shared.value
         # Rounded up, so that a limit above a step is above all texts counted there.
-        steps = np.ceil(worst_windows(m, texts) * LOGIT_STEPS).astype(np.int32)
-        return [np.array([text not in known and any(map(str.isalpha, text)) for text in texts], bool), _doublings(texts), steps]
+        steps = np.ceil(text_logits(m, texts) * LOGIT_STEPS).astype(np.int32)
+        return [np.array([any(map(str.isalpha, text)) for text in texts], bool), _doublings(texts), steps]
 
     # Scored before the join, so that no text is shuffled.
-    scored = documents.select("doc_id", per_text(measure, MEASURED)(F.col("text")).alias("m")).select("doc_id", "m.*").where("counts")
+    fresh = ~F.coalesce(F.xxhash64(text_slice("text", "text", max_chars)).isin(known.tolist()), F.lit(False))
+    scored = documents.where(fresh).select("doc_id", per_text(measure, MEASURED)(F.col("text")).alias("m")) \
+        .select("doc_id", "m.*").where("counts")
     truth = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     rows = scored.join(truth, "doc_id").groupBy("doublings", "step") \
         .agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).collect()
@@ -311,7 +321,7 @@ def _limits_by_length(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_on_labels(documents: DataFrame, labels: DataFrame, per_class: int = 900,
                   max_chars: int = 10_000) -> ToxicityModel:
-    """Train on at most ``per_class`` toxic and as many clean documents of up to ``max_chars`` characters.
+    """Train on at most ``per_class`` toxic and as many clean documents, and on ``max_chars`` characters of a longer one.
 
     All other labelled documents, of any length, tell where toxic begins.
     """
@@ -322,7 +332,7 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, per_class: int = 900,
         return model
     learnt = _learnt(np.array([label for _, label in examples], bool))
     limits, doublings = _limits_by_length(
-        _count_logits(documents, labels, model, [text for (text, _), own in zip(examples, learnt) if own]))
+        _count_logits(documents, labels, model, [text for (text, _), own in zip(examples, learnt) if own], max_chars))
     return replace(model, limits=limits, doublings=doublings) if len(limits) else model
 
 

@@ -72,7 +72,7 @@ def test_long_clean_texts_are_not_taken_for_toxic(spark, random, plain_words):
 @pytest.mark.parametrize("examples", [[], [("a b", 0)], [("a b", 1), ("c", 1)], [("", 0), ("a", 1)], [("a", 0), ("a", 1)]])
 def test_toxicity_without_much_to_learn_from(examples):
     model = toxicity.fit(examples)
-    assert np.isfinite(toxicity.worst_windows(model, ["", "a b", "c"])).all()
+    assert np.isfinite(toxicity.text_logits(model, ["", "a b", "c"])).all()
 
 
 def test_quality_votes_tell_bad_texts(spark, random, plain_words):
@@ -100,7 +100,40 @@ def test_votes_equal_plain_cosines(random, plain_words):
 def test_labelled_texts_ignore_odd_labels(spark):
     documents = spark.createDataFrame([(1, "b"), (1, "a"), (2, None), (3, ""), (4, "long text"), (5, "e"), (None, "n")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (3, 0), (4, 0), (5, None), (5, 7), (None, 1)], "doc_id long, toxic int")
-    assert labelled_texts(documents, labels, "toxic", 10, 5) == [("a", 1)]
+    assert labelled_texts(documents, labels, "toxic", 10, 9) == [("a", 1), ("long text", 0)]
+    (_, (part, label)) = labelled_texts(documents, labels, "toxic", 10, 5)
+    assert len(part) == 5 and part in "long text" and label == 0
+
+
+def test_toxicity_is_learnt_from_long_texts_too(spark, random, plain_words):
+    # Made-up insults that only texts longer than what is learnt of one hold.
+    def text(toxic, size):
+        words = random.choice(plain_words, size).astype(object)
+        if toxic:
+            words[random.random(size) < 0.03] = "zwaxor" + random.choice(["a", "en", "ish"])
+        return " ".join(words)
+    documents = spark.createDataFrame([(i, text(i % 2, 2500), i % 2) for i in range(200)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_on_labels(documents, documents.select("doc_id", "toxic"), max_chars=3000)
+    found = [r["predicted"] for r in scored(spark, toxicity.toxicity(spark, model, F.col("text")), [text(i % 2, 100) for i in range(100)])]
+    assert np.mean(found[1::2]) > 0.85 and np.mean(found[::2]) < 0.05
+
+
+def test_worst_words_equal_a_plain_version(random):
+    sizes = random.integers(0, 200, 50)
+    by_word, first_word = random.normal(size=sizes.sum()), np.concatenate([[0], np.cumsum(sizes)])
+    for score, start, end in zip(toxicity.worst_words(by_word, first_word), first_word, first_word[1:]):
+        worst = sorted(by_word[start:end], reverse=True)[:int(np.ceil(toxicity.WORST_WORDS * (end - start) ** 0.5))]
+        assert score == pytest.approx(sum(worst) / max(len(worst), 1))
+
+
+def test_toxicity_recall_on_held_out_documents_of_every_language(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    truth = table(spark, folder, "labels").select("doc_id", "toxic").join(table(spark, folder, "documents").select("doc_id", "lang"), "doc_id")
+    found = toxicity.score_documents(spark, folder).where("held_out").join(truth, "doc_id").toPandas()
+    toxic = found[found["toxic"] == 1]
+    recall = toxic.groupby("lang")["predicted"].mean()
+    assert found.loc[found["toxic"] == 0, "predicted"].mean() <= 0.02
+    assert toxic["predicted"].mean() > 0.88 and recall.min() > 0.6, recall
 
 
 def test_language_models_are_distributions(random, plain_words):
