@@ -266,17 +266,22 @@ def _compare(k: int):
 def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest other rows found for each row that is a query.
 
-    ``vectors`` holds ``vec_id, embedding``, all of one length.  Ties go to
-    the smaller ``vec_id``.  Vectors without a direction take no part.
+    ``vectors`` holds ``vec_id, embedding``.  Ties go to the smaller
+    ``vec_id``.  A row delivered twice counts once.  Vectors without a
+    direction take no part, nor do those of another length than most have
+    (the shorter one, if two are as common).
     """
     spark = vectors.sparkSession
     folder = new_run_dir(spark, "nearest")
     vector = F.col("embedding").cast("array<double>")
     vectors.where(F.col("vec_id").isNotNull()).select("vec_id", is_query.alias("is_query"), vector.alias("vector")) \
-        .where(usable(F.col("vector"))).withColumn("key", F.xxhash64("vector")).write.parquet(f"{folder}/rows")
+        .where(usable(F.col("vector"))).withColumn("key", F.xxhash64("vector")).withColumn("length", F.size("vector")) \
+        .write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))
-    ids = rows.select("key", "vec_id").withColumn("place", rank).where(F.col("place") <= k + 1).drop("place")
+    usual = rows.groupBy("length").count().orderBy(F.desc("count"), "length").first()
+    rows = rows.where(F.col("length") == (usual["length"] if usual else 0))
+    rank = F.dense_rank().over(Window.partitionBy("key").orderBy("vec_id"))
+    ids = rows.select("key", "vec_id").withColumn("place", rank).where(F.col("place") <= k + 1).drop("place").distinct()
     rows.groupBy("key").agg(F.first("vector").alias("vector"), F.max("is_query").alias("is_query")) \
         .write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")

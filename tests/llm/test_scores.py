@@ -277,6 +277,14 @@ def test_neighbours_of_few_or_no_vectors(spark):
     assert nearest.search(few.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_neighbours_among_repeated_rows_and_other_lengths(spark):
+    rows = [(0, [1.0, 0.0], 7), (1, [1.0, 0.1], 7), (1, [1.0, 0.1], 7), (2, [1.0, 0.1], 7), (3, [0.0, 1.0], 7), (0, [1.0, 0.0], 7),
+            (4, [1.0], 7), (5, [1.0, 0.0, 0.0], 7), (6, [], 7)]
+    # A further column of a name that answers have too.
+    found = nearest.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank int"), F.col("vec_id") % 4 == 0)
+    assert [(r["query_id"], r["rank"], r["vec_id"]) for r in found.orderBy("query_id", "rank").collect()] == [(0, 1, 1), (0, 2, 2), (0, 3, 3)]
+
+
 def test_recall_on_stored_embeddings(spark, sf01):
     found = nearest.search_embeddings(spark, sf01).toPandas()
     rows = table(spark, sf01, "embeddings").toPandas()
