@@ -75,6 +75,13 @@ def test_toxicity_without_much_to_learn_from(examples):
     assert np.isfinite(toxicity.text_logits(model, ["", "a b", "c"])).all()
 
 
+def test_empty_tables_have_no_scores(spark, tmp_path):
+    for name, columns in {"documents": "doc_id long, text string, lang string, source string, score string", "labels": "doc_id long, quality int, toxic int"}.items():
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    for scores in (quality_votes.score_documents, toxicity.score_documents, language_id.label_documents):
+        assert scores(spark, str(tmp_path)).count() == 0
+
+
 def test_quality_votes_tell_bad_texts(spark, random, plain_words):
     good = [t.capitalize() + "." for t in invented(plain_words, random)]
     bad = [re.sub(" ", "*** ", t) if i % 2 else t.upper() + "!!" for i, t in enumerate(invented(plain_words, random))]
