@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demandcast import schemas
 from demandcast.config import HistoryConfig
 from demandcast.operators import history as hist
+from demandcast.storage import exists
 from demandcast.streaming import totals
 from demandcast.streaming.history_store import HistoryStore
 
@@ -148,3 +149,24 @@ def test_current_totals_are_read_from_a_snapshot_and_the_log_after_it(spark):
     got.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
         .parquet(f"{root}/store/snapshots/99-stopped")
     assert totals.last_snapshot(spark, f"{root}/store") == snapshots[0]
+
+
+def test_streams_keep_no_state_of_lines_and_skip_stopped_attempts(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    rows = _rows()
+    _write_batches(spark, f"{root}/src", [rows[:4], rows[3:] + rows[:1]])
+    totals.maintain_monthly_totals(spark, f"{root}/src/*", f"{root}/store", max_files_per_trigger=1)
+    # Ids lie in files by month, each once, and the stream itself holds none.
+    assert not exists(spark, f"{root}/store/_checkpoint/state")
+    ids = spark.read.parquet(f"{root}/store/lines")
+    assert sorted(r["line_id"] for r in ids.collect()) == [1, 2, 3, 4, 5, 7]
+    # The first attempt at the next batch wrote its lines and half of its sums before it stopped.
+    snapshot = totals.last_snapshot(spark, f"{root}/store")
+    late = (8, "08.03.2013", 2, 2, 12, 5.0, 1.0, dt.datetime(2013, 3, 8))
+    arriving = spark.createDataFrame([late], schemas.SALES).coalesce(1)
+    arriving.write.partitionBy("date_block_num").parquet(f"{root}/store/lines/batch=2-stopped")
+    hist.monthly_totals(arriving).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(f"{root}/store/changes/{snapshot}/2-stopped")
+    arriving.write.parquet(f"{root}/src/part9")
+    got = totals.maintain_monthly_totals(spark, f"{root}/src/*", f"{root}/store", max_files_per_trigger=1)
+    assert sorted(tuple(r) for r in got.collect()) == _batch_totals(spark, rows + [late])
