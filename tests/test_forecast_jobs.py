@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast import schemas
-from demandcast.operators import candidates, count_classes, forecast as fc, models as trees
+from demandcast.operators import candidates, count_classes, forecast as fc, models as trees, tree_tables
 from demandcast.operators.count_classes import ClassBoosting
 from demandcast.plans import models
 from demandcast.sources.tables import read_retail_tables
@@ -154,3 +154,14 @@ def test_candidate_backtest_agrees_with_the_plain_one(spark, sf001, monkeypatch)
     assert set(found) == {"base", "price", "age"} and {r["pairs"] for r in found.values()} == {plain["pairs"]}
     assert found["base"]["rmse_model"] == pytest.approx(plain["rmse_model"])
     assert all(math.isfinite(r["rmse_model"]) for r in found.values())
+
+
+def test_leaves_equal_a_walk_from_node_to_node():
+    random = np.random.default_rng(5)
+    codes = random.integers(0, 9, (4, tree_tables.BLOCK + 500)).astype(np.uint8)
+    for depth in (1, 2, 3, 5):
+        features, cuts = random.integers(0, 4, 2 ** depth - 1), random.choice([1, 4, 7, 256], 2 ** depth - 1)
+        node = np.zeros(codes.shape[1], int)
+        for _ in range(depth):
+            node = 2 * node + 1 + (codes[features[node], np.arange(len(node))] > cuts[node])
+        assert (tree_tables.leaves(codes, features, cuts) == node - len(features)).all()
