@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from demandcast.operators import history as hist
 from demandcast.plans import dimensions, features, history, quality, rollups
 
 
@@ -60,3 +61,11 @@ def test_codes_come_from_stored_attributes(spark, sf001, no_aqe):
 
 def test_requests_read_the_last_month_only(spark, sf001, no_aqe):
     assert re.search(r"date_block_num#\d+ >= 33", _plan(features.answer_requests(spark, sf001)))
+
+
+def test_more_lines_are_told_apart_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hist, "LINES_PER_TASK", 100)
+    sales = spark.range(2_000).selectExpr("id % 1500 AS line_id", "id % 1500 % 7 AS item_id")
+    unique = hist.distinct_lines(sales)
+    assert unique.rdd.getNumPartitions() == 20
+    assert unique.count() == 1_500 == unique.select("line_id").distinct().count()
