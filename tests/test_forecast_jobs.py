@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast import schemas
-from demandcast.operators import candidates, count_classes, forecast as fc, models as trees, tree_tables
+from demandcast.operators import boosted_regression, candidates, count_classes, forecast as fc, models as trees, tree_tables
 from demandcast.operators.count_classes import ClassBoosting
 from demandcast.plans import models
 from demandcast.sources.tables import read_retail_tables
@@ -180,3 +180,19 @@ def test_regressor_grows_each_level_in_one_stage(spark):
     # Spark reports the last jobs a little late.
     assert abs(jobs[1] - jobs[0] - 20 * params.max_depth) <= 5
     assert model.transform(rows).where("abs(prediction - label) > 0.01").count() == 0
+
+
+def test_sums_of_the_smaller_halves_give_those_of_all_nodes():
+    random, sizes = np.random.default_rng(4), np.array([5, 3])
+    codes = np.stack([random.integers(0, size, 400) for size in sizes]).astype(np.uint8)
+    values, common = [random.normal(size=400), np.ones(400)], np.zeros(2, np.uint8)
+    whole = boosted_regression.node_sums(codes, common, np.zeros(400, np.uint8), 1, values, np.arange(2), sizes)
+    for feature, cut in ((0, 0), (0, 3), (1, 1), (1, 3)):  # the last cut leaves one half empty
+        node = (codes[feature] > cut).astype(np.uint8)
+        counted = boosted_regression.smaller_halves(whole[1], sizes, np.array([feature]), np.array([cut]))
+        assert counted[node].sum() == min(node.sum(), 400 - node.sum())
+        rows = np.flatnonzero(counted[node])
+        found = boosted_regression.node_sums(codes[:, rows], common, node[rows] // 2, 1, [v[rows] for v in values],
+                                             np.arange(2), sizes)
+        want = boosted_regression.node_sums(codes, common, node, 2, values, np.arange(2), sizes)
+        np.testing.assert_allclose(boosted_regression.halves(found, whole, counted), want, atol=1e-9)
