@@ -69,3 +69,19 @@ def test_more_lines_are_told_apart_in_more_tasks(spark, monkeypatch):
     unique = hist.distinct_lines(sales)
     assert unique.rdd.getNumPartitions() == 20
     assert unique.count() == 1_500 == unique.select("line_id").distinct().count()
+
+
+def test_pairs_of_large_tables_are_summed_where_copies_are_removed(spark, monkeypatch, no_aqe):
+    sales = spark.range(2_000).selectExpr("id % 1500 AS line_id", "id % 1500 % 7 AS shop_id", "id % 1500 % 90 AS item_id",
+                                          "int(id % 1500 % 4) AS date_block_num", "double(id % 1500 % 5) AS item_cnt_day")
+    want = sorted(hist.monthly_totals(hist.valid_lines(sales)).collect())
+    monkeypatch.setattr(hist, "LINES_PER_TASK", 100)
+    totals = hist.monthly_totals(hist.valid_lines(sales))
+    assert _plan(totals).count("Exchange hashpartitioning") == 1 and totals.rdd.getNumPartitions() == 20
+    assert sorted(totals.collect()) == want
+
+    # A pair with too many lines for one task.
+    monkeypatch.setattr(hist, "LINES_PER_PAIR", 2)
+    totals = hist.monthly_totals(hist.valid_lines(sales))
+    assert "Exchange hashpartitioning(line_id" in _plan(totals)
+    assert sorted(totals.collect()) == want
