@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from demandcast.operators import enrich
 from demandcast.operators import history as hist
 from demandcast.plans import dimensions, features, history, quality, rollups
 
@@ -85,3 +86,20 @@ def test_pairs_of_large_tables_are_summed_where_copies_are_removed(spark, monkey
     totals = hist.monthly_totals(hist.valid_lines(sales))
     assert "Exchange hashpartitioning(line_id" in _plan(totals)
     assert sorted(totals.collect()) == want
+
+
+def test_more_items_are_joined_in_more_tasks(spark, monkeypatch, no_aqe):
+    pairs = spark.range(600).selectExpr("id % 3 AS shop_id", "id AS item_id")
+    items = spark.range(500).selectExpr("id AS item_id", "int(id % 9) AS item_category_id", "string(id % 9) AS big_category")
+    shops = spark.createDataFrame([(0, "A"), (1, "B")], "shop_id long, city string")
+    want = sorted(enrich.attach_attributes(pairs, items, shops).collect(), key=lambda r: r["item_id"])
+    monkeypatch.setattr(enrich, "fits_broadcast", lambda df: False)
+    monkeypatch.setattr(enrich, "ITEMS_PER_TASK", 50)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = enrich.attach_attributes(pairs, items, shops)
+        assert "REPARTITION_BY_NUM" in _plan(joined) and joined.rdd.getNumPartitions() == 10
+        assert sorted(joined.collect(), key=lambda r: r["item_id"]) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
