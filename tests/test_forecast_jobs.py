@@ -177,8 +177,8 @@ def test_regressor_grows_each_level_in_one_stage(spark):
         spark.sparkContext.setJobGroup(f"fit-{count}", "")
         model = trees.regressor_pipeline(["lag_1", "lag_2"], params.with_(max_iter=count)).fit(rows)
         jobs.append(len(tracker.getJobIdsForGroup(f"fit-{count}")))
-    # Spark reports the last jobs a little late.
-    assert abs(jobs[1] - jobs[0] - 20 * params.max_depth) <= 5
+    # The first two levels share a job.  Spark reports the last jobs a little late.
+    assert abs(jobs[1] - jobs[0] - 20 * (params.max_depth - 1)) <= 5
     assert model.transform(rows).where("abs(prediction - label) > 0.01").count() == 0
 
 
@@ -196,3 +196,31 @@ def test_sums_of_the_smaller_halves_give_those_of_all_nodes():
                                              np.arange(2), sizes)
         want = boosted_regression.node_sums(codes, common, node, 2, values, np.arange(2), sizes)
         np.testing.assert_allclose(boosted_regression.halves(found, whole, counted), want, atol=1e-9)
+
+
+def test_first_two_levels_of_a_tree_take_one_job(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    sizes = np.array([4, 6, 3])
+    codes = np.stack([np.where(rng.random(900) < 0.6, 1, rng.integers(0, size, 900)) for size in sizes]).astype(np.uint8)
+    left = codes[0] * 2.0 - (codes[1] > 3) * codes[2] + rng.normal(0, 0.1, 900)
+    common = np.array([np.bincount(column).argmax() for column in codes], np.uint8)
+    shares = spark.sparkContext.parallelize([(part, codes[:, part::3], common, left[part::3]) for part in range(3)], 3)
+    params = boosted_regression.BoostingParams(max_iter=1, step_size=1.0, max_depth=3, max_bins=6, min_instances_per_node=5)
+    regressor = boosted_regression.BoostedRegressor(["a", "b", "c"], params)
+
+    def grown(group):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            tree = regressor._grow(shares, [], 0, sizes)
+            return tree, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    tree, jobs = grown("joint levels")
+    assert jobs == 2
+    # With more bins than may be paired, each level has its own job and finds the same tree.
+    monkeypatch.setattr(boosted_regression, "BIN_PAIRS", 0)
+    by_level, jobs = grown("single levels")
+    assert jobs == 3
+    for found, want in zip(tree, by_level):
+        np.testing.assert_allclose(found, want, atol=1e-9)
